@@ -48,12 +48,12 @@ def capitalize_first(c: ColumnOrName) -> Column:
 
 def first_word(c: ColumnOrName) -> Column:
     """First space-separated word of an already squished name."""
-    return F.split(_col(c), " ", 2).getItem(0)
+    return F.try_element_at(F.split(_col(c), " ", 2), F.lit(1))
 
 
 def rest_words(c: ColumnOrName) -> Column:
     """Everything after the first word of a squished name, or '' when there is none."""
-    return F.coalesce(F.split(_col(c), " ", 2).getItem(1), F.lit(""))
+    return F.coalesce(F.try_element_at(F.split(_col(c), " ", 2), F.lit(2)), F.lit(""))
 
 
 def full_name(first: ColumnOrName, last: ColumnOrName) -> Column:
