@@ -150,15 +150,17 @@ class VersionedTable:
         return self._latest
 
     def commit(self, df: DataFrame, operation: str, affected: Column | None = None,
-               keep: Column | None = None, drop: tuple[str, ...] = ()) -> int:
+               keep: Column | None = None, drop: tuple[str, ...] = (),
+               version: int | None = None) -> int:
         """Write ``df`` as the next version and log how many rows the change touched.
 
         ``affected`` flags the rows to count (default: every row); ``keep``
         filters the rows to store, after counting, so a delete can count the
         rows it removes. Counting rides along the write (``observe``), so the
         data is scanned once. ``drop`` lists helper columns not to store.
+        ``version`` pins the version number (a stream commits its batch id).
         """
-        version = self._next_version()
+        version = self._next_version() if version is None else version
         obs = Observation(f"commit_{version}")
         data = df.withColumn("_affected", affected if affected is not None else F.lit(True))
         observed = data.observe(obs, F.count_if(F.coalesce(F.col("_affected"), F.lit(False))).alias("rows"))
