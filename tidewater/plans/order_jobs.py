@@ -227,3 +227,17 @@ def run_step_report(spark: SparkSession, root: str) -> DataFrame:
                     F.col("_final.rows_loaded").alias("final_rows"),
                     F.coalesce("_secs", F.lit(0.0)).cast("double").alias("total_seconds"),
                     "first_started_at", "last_finished_at")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+RUN_AUDIT_SUMMARY_SQL = """
+SELECT feed, step_name, status, CAST(timezone('UTC', started_at) AS DATE) AS action_date,
+       count(*) AS actions, sum(rows_loaded) AS rows_loaded, min(started_at) AS first_at, max(started_at) AS last_at
+FROM run_log GROUP BY 1, 2, 3, 4
+"""
+
+STORE_ROLE_GRID_SQL = """
+SELECT store_id, store_name, role
+FROM shop_stores, (VALUES ('manager'), ('cashier'), ('courier')) AS r(role)
+"""

@@ -426,3 +426,116 @@ def customer_dense_keys(spark: SparkSession, root: str) -> DataFrame:
     """Dense keys over all customer ids in id order (extendable with ``extend_keys``)."""
     ids = export(spark, root).select("customer_id").distinct()
     return dense_keys(ids, ["customer_id"], "customer_key", key_type="bigint").select("customer_id", "customer_key")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# SQL over the source tables that states what some of the reports above return;
+# the test suite runs it in DuckDB and compares the rows with the Spark result.
+
+DAILY_STORE_SALES_SQL = """
+SELECT order_date, store_name, count(*) AS line_count, sum(quantity) AS total_quantity,
+       sum(total_amount) AS revenue
+FROM retail_export GROUP BY order_date, store_name
+"""
+
+CATEGORY_SALES_SQL = """
+SELECT product_category, count(*) AS line_count, sum(quantity) AS total_quantity,
+       sum(total_amount) AS revenue,
+       CAST(((2 * CAST(sum(total_amount) * 100 AS HUGEINT) + count(*)) // (2 * count(*))) / 100.0
+            AS DECIMAL(20, 2)) AS avg_line_amount
+FROM retail_export GROUP BY product_category
+"""
+
+SEGMENT_CATEGORY_SALES_SQL = """
+SELECT customer_segment, product_category, sum(quantity) AS total_quantity, sum(total_amount) AS revenue
+FROM retail_export GROUP BY customer_segment, product_category
+"""
+
+WEEKDAY_SALES_SQL = """
+SELECT isodow(order_date) AS iso_weekday, dayname(order_date) AS day_name, count(*) AS line_count,
+       sum(total_amount) AS revenue
+FROM retail_export GROUP BY 1, 2
+"""
+
+ORDER_TOTALS_SQL = """
+SELECT order_id, min(order_date) AS order_date, min(customer_id) AS customer_id, count(*) AS line_count,
+       sum(total_amount) AS order_total
+FROM retail_export GROUP BY order_id
+"""
+
+LINE_GRAIN_CHECK_SQL = """
+SELECT order_id, product_name, count(*) AS occurrences
+FROM retail_export GROUP BY order_id, product_name HAVING count(*) > 1
+"""
+
+ROLE_FILTERED_SALES_SQL = """
+SELECT order_id, order_date, store_name, product_name, product_category, quantity, total_amount
+FROM retail_export WHERE store_region = 'Põhjaranna'
+"""
+
+REGIONAL_RUNNING_REVENUE_SQL = """
+WITH d AS (SELECT store_region, order_date, sum(total_amount) AS daily_revenue
+           FROM retail_export GROUP BY store_region, order_date)
+SELECT store_region, order_date, daily_revenue,
+       sum(daily_revenue) OVER (PARTITION BY store_region ORDER BY order_date) AS running_revenue
+FROM d
+"""
+
+PRODUCT_RANK_IN_CATEGORY_SQL = """
+WITH p AS (SELECT product_category, product_name, product_brand, sum(total_amount) AS revenue
+           FROM retail_export GROUP BY product_category, product_name, product_brand)
+SELECT product_category, product_name, product_brand, revenue,
+       rank() OVER (PARTITION BY product_category ORDER BY revenue DESC) AS revenue_rank,
+       dense_rank() OVER (PARTITION BY product_category ORDER BY revenue DESC) AS dense_revenue_rank
+FROM p
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = """
+WITH p AS (SELECT product_name, product_category, product_brand, sum(total_amount) AS revenue
+           FROM retail_export GROUP BY product_name, product_category, product_brand)
+SELECT row_number() OVER (ORDER BY revenue DESC, product_name, product_category,
+                          product_brand NULLS FIRST) AS product_rank,
+       product_name, product_category, product_brand, revenue
+FROM p ORDER BY product_rank LIMIT 10
+"""
+
+SALES_KPI_ROLLUP_SQL = """
+SELECT CASE grouping(store_region, store_name, order_date) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2
+            ELSE 3 END AS level,
+       store_region, store_name, order_date, count(*) AS line_count, sum(total_amount) AS revenue
+FROM retail_export GROUP BY ROLLUP (store_region, store_name, order_date)
+"""
+
+RETAIL_STORE_DIM_SQL = """
+SELECT row_number() OVER (ORDER BY store_name, store_city,
+                          store_region) AS store_key, store_name, store_city, store_region
+FROM (SELECT DISTINCT store_name, store_city, store_region FROM retail_export)
+"""
+
+RETAIL_PRODUCT_DIM_SQL = """
+SELECT row_number() OVER (ORDER BY product_category, product_name,
+                          product_brand NULLS FIRST) AS product_key,
+       product_name, product_category, product_brand
+FROM (SELECT DISTINCT product_name, product_category, product_brand FROM retail_export)
+"""
+
+RETAIL_PAYMENT_DIM_SQL = """
+SELECT row_number() OVER (ORDER BY payment_type) AS payment_key, payment_type
+FROM (SELECT DISTINCT coalesce(lower(trim(payment_type)), 'unknown') AS payment_type FROM retail_export)
+"""
+
+CUSTOMER_DENSE_KEYS_SQL = """
+SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS customer_key
+FROM (SELECT DISTINCT customer_id FROM retail_export)
+"""
+
+RETAIL_DATE_DIM_SQL = """
+WITH b AS (SELECT min(order_date) AS s, max(order_date) AS e FROM retail_export),
+     d AS (SELECT CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS full_date FROM b)
+SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, full_date,
+       year(full_date) AS year, quarter(full_date) AS quarter, month(full_date) AS month,
+       day(full_date) AS day_of_month, dayofyear(full_date) AS day_of_year, weekofyear(full_date) AS iso_week,
+       isodow(full_date) AS iso_weekday, dayname(full_date) AS day_name, monthname(full_date) AS month_name,
+       isodow(full_date) >= 6 AS is_weekend, isodow(full_date) < 6 AS is_workday
+FROM d
+"""

@@ -373,3 +373,82 @@ def taxi_format_roundtrip(spark: SparkSession, root: str) -> DataFrame:
             F.coalesce(F.sum("_read"), F.lit(0)).cast("bigint").alias("rows_read"),
             (F.coalesce(F.sum("_diff"), F.lit(0)) == 0).alias("same_rows")))
     return reduce(DataFrame.unionByName, results)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# SQL over the source tables stating what some of the reports above return.
+
+SILVER_TRIPS_SQL = """
+SELECT trip_id, tpepPickupDateTime AS pickup_ts, tpepDropoffDateTime AS dropoff_ts,
+       passengerCount AS passenger_count, tripDistance AS trip_distance, fareAmount AS fare_amount,
+       totalAmount AS total_amount, TRY_CAST(trim(paymentType, ' ') AS INTEGER) AS payment_type,
+       CAST(trunc(epoch(tpepDropoffDateTime) - epoch(tpepPickupDateTime)) AS BIGINT) / 60.0 AS trip_minutes
+FROM taxi_trips
+WHERE fareAmount > 0 AND tripDistance > 0 AND tpepDropoffDateTime > tpepPickupDateTime
+"""
+
+TAXI_LAYER_ATTRITION_SQL = """
+SELECT count(*) AS bronze_rows,
+       count(*) FILTER (WHERE fareAmount > 0 AND tripDistance > 0
+                        AND tpepDropoffDateTime > tpepPickupDateTime) AS silver_rows,
+       count(*) - count(*) FILTER (WHERE fareAmount > 0 AND tripDistance > 0
+                                   AND tpepDropoffDateTime > tpepPickupDateTime) AS removed_rows
+FROM taxi_trips
+"""
+
+TAXI_TRIP_CLASSES_SQL = """
+SELECT CASE WHEN tripDistance < 1 THEN 'short' WHEN tripDistance < 5 THEN 'medium' ELSE 'long' END
+       AS trip_class, count(*) AS trips
+FROM taxi_trips GROUP BY 1
+"""
+
+TAXI_LONG_TRIP_FARES_SQL = """
+SELECT trip_id, tripDistance, fareAmount, fareAmount / tripDistance AS fare_per_mile
+FROM taxi_trips WHERE tripDistance > 5
+"""
+
+TAXI_FIRST_LAST_TRIP_SQL = """
+SELECT CAST(tpepPickupDateTime AS DATE) AS pickup_date,
+       arg_min(trip_id, (tpepPickupDateTime, trip_id)) AS first_trip_id, min(tpepPickupDateTime) AS first_pickup,
+       arg_max(trip_id, (tpepPickupDateTime, trip_id)) AS last_trip_id, max(tpepPickupDateTime) AS last_pickup
+FROM taxi_trips GROUP BY 1
+"""
+
+TAXI_TOP3_FARES_PER_DAY_SQL = """
+SELECT pickup_date, fare_rank, trip_id, fareAmount FROM (
+  SELECT CAST(tpepPickupDateTime AS DATE) AS pickup_date, trip_id, fareAmount,
+         row_number() OVER (PARTITION BY CAST(tpepPickupDateTime AS DATE)
+                            ORDER BY fareAmount DESC, trip_id) AS fare_rank
+  FROM taxi_trips WHERE fareAmount IS NOT NULL) WHERE fare_rank <= 3
+"""
+
+TAXI_FARE_DELTA_SQL = """
+SELECT trip_id, CAST(tpepPickupDateTime AS DATE) AS pickup_date, tpepPickupDateTime, fareAmount,
+       lag(fareAmount) OVER w AS prev_fare, lead(fareAmount) OVER w AS next_fare,
+       fareAmount - lag(fareAmount) OVER w AS fare_change
+FROM taxi_trips
+WINDOW w AS (PARTITION BY CAST(tpepPickupDateTime AS DATE) ORDER BY tpepPickupDateTime, trip_id)
+"""
+
+TAXI_NON_HOLIDAY_TRIPS_SQL = """
+SELECT * FROM taxi_trips
+WHERE CAST(tpepPickupDateTime AS DATE) NOT IN (
+  DATE '2016-01-01', DATE '2016-02-24', DATE '2016-03-25', DATE '2016-03-27', DATE '2016-05-01',
+  DATE '2016-05-15', DATE '2016-06-23', DATE '2016-06-24', DATE '2016-08-20', DATE '2016-12-24',
+  DATE '2016-12-25', DATE '2016-12-26')
+"""
+
+TAXI_BAND_SUMMARY_SQL = """
+WITH v AS (
+  SELECT pickupZip,
+         CASE WHEN tripDistance < 2 THEN '0-2 mi' WHEN tripDistance < 5 THEN '2-5 mi' ELSE '5+ mi' END AS distance_band,
+         CAST(CAST(CAST(tripDistance AS VARCHAR) AS DECIMAL(24, 8)) * 100000000 AS HUGEINT) AS d,
+         CAST(CAST(CAST(fareAmount AS VARCHAR) AS DECIMAL(24, 8)) * 100000000 AS HUGEINT) AS f
+  FROM taxi_trips WHERE pickupZip IS NOT NULL AND tripDistance > 0 AND fareAmount > 0)
+SELECT pickupZip, distance_band, count(*) AS trip_count,
+       CAST(((2 * sum(d) + count(*) * 1000000) // (2 * count(*) * 1000000)) / 100.0 AS DECIMAL(12, 2))
+         AS avg_trip_distance,
+       CAST(((2 * sum(f) + count(*) * 1000000) // (2 * count(*) * 1000000)) / 100.0 AS DECIMAL(12, 2))
+         AS avg_fare_amount
+FROM v GROUP BY 1, 2
+"""

@@ -312,3 +312,17 @@ def user_elt_run(spark: SparkSession, root: str) -> DataFrame:
         rows.append(df.agg(F.count(F.lit(1)).alias("row_count"), passed.alias("passed")).select(
             F.lit(name).alias("name"), F.lit("test").alias("kind"), "row_count", "passed"))
     return reduce(DataFrame.unionByName, rows)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ACCOUNT_STATUS_ACCEPTED_VALUES_SQL = """
+SELECT account_status, count(*) AS rows FROM account_status
+WHERE account_status IS NOT NULL AND account_status NOT IN ('active', 'suspended', 'closed', 'pending')
+GROUP BY account_status
+"""
+
+DUPLICATE_NORMALIZED_EMAILS_SQL = """
+SELECT lower(trim(email, ' ')) AS email_norm, count(*) AS raw_variants FROM account_status
+GROUP BY 1 HAVING count(*) >= 2
+"""

@@ -20,14 +20,19 @@ def read_csv_dialect(spark: SparkSession, path: str, schema: StructType | str, s
                      encoding: str) -> DataFrame:
     """CSV in another separator and code page (for example ';' and windows-1257).
 
-    Code pages outside Java's standard set need
-    ``spark.sql.legacy.javaCharsets=true`` on the session.
+    Spark accepts only the standard Java charsets unless
+    ``spark.sql.legacy.javaCharsets`` is true; it is enabled here when a code
+    page outside UTF-8 is asked for.
     """
+    if encoding.upper().replace("_", "-") not in ("UTF-8", "UTF8"):
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     return read_csv_typed(spark, path, schema, sep=sep, encoding=encoding)
 
 
 def write_csv_dialect(df: DataFrame, path: str, sep: str, encoding: str) -> None:
     """Write one CSV file with a header in the given separator and code page."""
+    if encoding.upper().replace("_", "-") not in ("UTF-8", "UTF8"):
+        df.sparkSession.conf.set("spark.sql.legacy.javaCharsets", "true")
     (df.coalesce(1).write.mode("overwrite").option("header", True).option("sep", sep)
      .option("encoding", encoding).csv(path))
 
@@ -42,7 +47,8 @@ def read_json_documents(spark: SparkSession, paths: list[str] | str, schema: Str
 
     A file holding JSON ``null`` yields one all-NULL row, which is dropped.
     """
-    df = spark.read.schema(schema).option("multiLine", True).json(paths)
+    df = (spark.read.schema(schema).option("multiLine", True).option("recursiveFileLookup", True)
+          .json(paths))
     return df.dropna(how="all")
 
 
