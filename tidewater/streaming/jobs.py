@@ -21,9 +21,12 @@ from tidewater.plans.weather import merge_weather_state, public_weather, reduce_
 
 
 def read_file_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over the Parquet files arriving in ``folder`` (optionally filtered by name)."""
+                     max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+    """A stream over the Parquet files arriving in ``folder`` (optionally filtered by name;
+    ``recursive`` also picks up files that arrive in sub-folders)."""
     reader = spark.readStream.schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", True)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -38,10 +41,11 @@ def run_available(query) -> None:
 
 def stream_clean_trips(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Clean arriving trip records to silver and append them to a Parquet sink."""
-    q = (to_silver(source).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    silver = to_silver(source)
+    q = (silver.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .outputMode("append").trigger(availableNow=True).start(sink))
     run_available(q)
-    return spark.read.parquet(sink)
+    return spark.read.schema(silver.schema).parquet(sink)
 
 
 def stream_upsert_orders(spark: SparkSession, source: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
