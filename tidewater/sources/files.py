@@ -7,6 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 
+# Spark's CSV writer trims values by default; text must survive a round trip unchanged.
+CSV_WRITE_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str,
                    sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
     """CSV with a header read with a declared schema; any value that does not fit
@@ -33,7 +37,7 @@ def write_csv_dialect(df: DataFrame, path: str, sep: str, encoding: str) -> None
     """Write one CSV file with a header in the given separator and code page."""
     if encoding.upper().replace("_", "-") not in ("UTF-8", "UTF8"):
         df.sparkSession.conf.set("spark.sql.legacy.javaCharsets", "true")
-    (df.coalesce(1).write.mode("overwrite").option("header", True).option("sep", sep)
+    (df.coalesce(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("sep", sep)
      .option("encoding", encoding).csv(path))
 
 
@@ -59,7 +63,7 @@ def export_formats(df: DataFrame, root: str, formats: tuple[str, ...] = ("csv",
         path = f"{root.rstrip('/')}/{fmt}"
         writer = df.write.mode("overwrite")
         if fmt == "csv":
-            writer = writer.option("header", True)
+            writer = writer.options(**CSV_WRITE_OPTIONS)
         writer.format(fmt).save(path)
         out[fmt] = path
     return out
