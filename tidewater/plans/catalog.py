@@ -17,6 +17,7 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def source_table_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled row count of every source table."""
     return table_counts({name: read_source(spark, root, name) for name in SOURCE_TABLES})
 
 

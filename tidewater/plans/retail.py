@@ -205,18 +205,22 @@ def retail_date_dim(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retail_store_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Store dimension: distinct (name, city, region) with dense keys in that order."""
     return store_dim(export(spark, root))
 
 
 def retail_product_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Product dimension on (name, category, brand), keyed in category, name, brand order."""
     return product_dim(export(spark, root))
 
 
 def retail_customer_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension: latest known attributes per id, name split in two, dense keys by id."""
     return customer_dim(export(spark, root))
 
 
 def retail_payment_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Payment dimension: trimmed, lower-cased labels with an 'unknown' member, dense keys."""
     return payment_dim(export(spark, root))
 
 
@@ -310,12 +314,14 @@ def order_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_store_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, units and revenue per order date and store."""
     return export(spark, root).groupBy("order_date", "store_name").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.sum("total_amount").cast("decimal(20,2)").alias("revenue"))
 
 
 def category_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, units, revenue and mean line amount per product category."""
     g = export(spark, root).groupBy("product_category").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.sum("total_amount").cast("decimal(20,2)").alias("revenue"))
@@ -336,6 +342,7 @@ def payment_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct customers, lines, revenue, mean line and revenue per customer by segment."""
     g = export(spark, root).groupBy("customer_segment").agg(
         F.count_distinct("customer_id").alias("customers"), F.count(F.lit(1)).alias("line_count"),
         F.sum("total_amount").cast("decimal(20,2)").alias("revenue"))
@@ -345,12 +352,14 @@ def segment_analysis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_category_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and units per customer segment and product category."""
     return export(spark, root).groupBy("customer_segment", "product_category").agg(
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.sum("total_amount").cast("decimal(20,2)").alias("revenue"))
 
 
 def weekday_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and revenue per ISO weekday of the order date."""
     d = F.col("order_date")
     return export(spark, root).groupBy(iso_weekday(d).alias("iso_weekday"), day_name(d).alias("day_name")).agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("total_amount").cast("decimal(20,2)").alias("revenue"))
@@ -362,6 +371,7 @@ def product_revenue(src: DataFrame) -> DataFrame:
 
 
 def top_products_by_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` products with the highest revenue, ranked without shared ranks."""
     from tidewater.operators.rows import ranked_top_k
     order = [F.desc("revenue"), F.asc("product_name"), F.asc("product_category"),
              F.asc_nulls_first("product_brand")]
@@ -370,6 +380,7 @@ def top_products_by_revenue(spark: SparkSession, root: str, k: int = 10) -> Data
 
 
 def product_rank_in_category(spark: SparkSession, root: str) -> DataFrame:
+    """Rank and dense rank of each product by revenue within its category."""
     w = Window.partitionBy("product_category").orderBy(F.desc("revenue"))
     return product_revenue(export(spark, root)).select(
         "product_category", "product_name", "product_brand", "revenue",

@@ -157,6 +157,7 @@ def run_medallion(spark: SparkSession, raw: DataFrame, out: str) -> dict[str, Da
 
 
 def taxi_band_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, mean distance and mean fare per pickup zip and distance band (valid rows only)."""
     return band_groups(trips(spark, root))
 
 

@@ -137,33 +137,40 @@ def _models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def staged_users(spark: SparkSession, root: str) -> DataFrame:
+    """Latest profile record per uuid, flattened."""
     return _models(spark, root)["staged_users"]
 
 
 def staged_posts(spark: SparkSession, root: str) -> DataFrame:
+    """First delivery of each post."""
     return _models(spark, root)["staged_posts"]
 
 
 def dim_users(spark: SparkSession, root: str) -> DataFrame:
+    """User dimension: title-cased names, normalised email, trimmed address, full name."""
     return _models(spark, root)["dim_users"].select(
         "user_key", "user_id", "first_name", "last_name", "full_name", "email", "city", "country",
         "registered_date")
 
 
 def fct_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Post fact with author key and name and the trimmed body length."""
     return _models(spark, root)["fct_posts"]
 
 
 def user_post_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: posts, mean body length and latest load time; users without posts stay."""
     m = _models(spark, root)
     return build_user_post_summary(m["dim_users"], m["staged_posts"])
 
 
 def post_activity_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, mean and total body length per user and load day."""
     return build_post_activity_daily(_models(spark, root)["fct_posts"])
 
 
 def user_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Address history of users from the weekly extracts."""
     return build_snapshot(read_source(spark, root, "user_profiles"))
 
 
@@ -198,6 +205,7 @@ def build_user_activity_report(dim: DataFrame, snap: DataFrame, fct: DataFrame)
 
 
 def user_activity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: current and previous address plus post metrics."""
     m = _models(spark, root)
     return build_user_activity_report(m["dim_users"], build_snapshot(m["profiles"]), m["fct_posts"])
 
@@ -215,6 +223,7 @@ def orphan_posts_test(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_not_null_tests(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the required user dimension columns."""
     dim = _models(spark, root)["dim_users"]
     return null_counts(dim, ["user_key", "user_id", "email", "first_name", "last_name"])
 
@@ -247,15 +256,18 @@ def email_key_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_normalized_emails(spark: SparkSession, root: str) -> DataFrame:
+    """Account-status emails that collide after trimming and lower-casing."""
     status = read_source(spark, root, "account_status").select(normalize_key("email").alias("email_norm"))
     return repeated_keys(status, ["email_norm"], "raw_variants")
 
 
 def account_status_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Account status values outside the accepted list (NULL passes)."""
     return not_accepted(read_source(spark, root, "account_status"), "account_status", ACCEPTED_STATUSES)
 
 
 def mask_user_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """User emails and phones masked, keeping their shape."""
     m = _models(spark, root)
     phones = m["staged_users"].select(F.col("uuid").alias("user_key"), "phone")
     j = m["dim_users"].select("user_key", "email").join(phones, "user_key")

@@ -216,6 +216,7 @@ def country_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_density_top20(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The ``k`` most densely populated countries, numbered 1..k."""
     from tidewater.operators.rows import ranked_top_k
     top = ranked_top_k(build_country_table(_countries(spark, root)),
                        [F.desc("density"), F.asc("country_code")], k, "density_rank")
@@ -231,27 +232,33 @@ def countries_per_region(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_details(spark: SparkSession, root: str) -> DataFrame:
+    """Country payloads flattened for the weather mart."""
     return build_country_details(_countries(spark, root))
 
 
 def weather_daily_flat(spark: SparkSession, root: str) -> DataFrame:
+    """One row per weather response and day of its daily arrays."""
     return build_daily_flat(_responses(spark, root))
 
 
 def staged_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Staged weather: one row per city and day, latest fetch winning."""
     return stage_weather(_responses(spark, root))
 
 
 def weather_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Staged weather without undated or maximum-less rows, missing rain and wind as 0."""
     return clean_weather(stage_weather(_responses(spark, root)))
 
 
 def obt_daily_weather(spark: SparkSession, root: str) -> DataFrame:
+    """One big table of clean city days with country attributes."""
     return build_obt(clean_weather(stage_weather(_responses(spark, root))),
                      build_country_details(_countries(spark, root)))
 
 
 def weather_validation(spark: SparkSession, root: str) -> DataFrame:
+    """End-of-run counts of staged weather, countries and missing temperatures."""
     return validation_row(stage_weather(_responses(spark, root)),
                           build_country_details(_countries(spark, root)))
 

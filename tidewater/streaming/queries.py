@@ -21,18 +21,21 @@ def _table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def taxi_stream_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Trips consumed as a file stream, cleaned to silver and appended to a file sink."""
     out = work_dir(spark, "taxi-stream")
     return stream_clean_trips(spark, _table_stream(spark, root, "taxi_trips"), f"{out}/silver",
                               f"{out}/checkpoint")
 
 
 def order_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """API responses consumed as a stream and upserted per micro-batch into staged orders."""
     out = work_dir(spark, "order-stream")
     return stream_upsert_orders(spark, _table_stream(spark, root, "order_responses"), f"{out}/staged",
                                 f"{out}/checkpoint")
 
 
 def weather_stream_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Weather responses consumed as a stream and folded per micro-batch into staged weather."""
     out = work_dir(spark, "weather-stream")
     staged = stream_stage_weather(spark, _table_stream(spark, root, "weather_responses"), f"{out}/staged",
                                   f"{out}/checkpoint")
