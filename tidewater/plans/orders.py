@@ -89,10 +89,15 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
 
 
 def order_deliveries(responses: DataFrame) -> DataFrame:
-    """Every order element of every usable response, with its ordering columns."""
-    p = parse_responses(responses).where(F.col("_usable"))
-    e = p.select("response_id", "logical_date", "requested_at",
-                 F.posexplode("_body.orders").alias("_position", "o"))
+    """Every order element of every usable response, with its ordering columns.
+
+    The body is parsed once, inside the generator: a 200 response whose body
+    has no orders list explodes to nothing, which is exactly "not usable".
+    """
+    orders_list = F.when(F.col("http_status") == 200, F.from_json(F.col("body"), ORDER_BODY_SCHEMA)["orders"])
+    e = (responses.where(F.col("http_status") == 200)
+         .select("response_id", "logical_date", "requested_at",
+                 F.posexplode(orders_list).alias("_position", "o")))
     e = e.where(F.col("o.order_id").isNotNull() & F.col("o.quantity").isNotNull()
                 & F.col("o.unit_price_eur").isNotNull())
     return e.select(

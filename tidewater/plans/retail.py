@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, functions as F
 
 from tidewater.functions.dates import date_key, day_name, iso_weekday
 from tidewater.functions.text import first_word, rest_words, squish
@@ -112,13 +112,16 @@ def build_star(spark: SparkSession, src: DataFrame, out: str) -> dict[str, DataF
     stored = {name: spark.read.parquet(f"{out}/{name}") for name in dims}
     fact = sales_fact(src, stored["dim_store"], stored["dim_product"], stored["dim_customer"],
                       stored["dim_payment"])
-    missing = fact.where(F.col("store_key").isNull() | F.col("product_key").isNull()
-                         | F.col("customer_key").isNull() | F.col("payment_key").isNull())
-    dates = stored["dim_date"].select("date_key")
-    missing = missing.unionByName(fact.join(dates, "date_key", "left_anti"))
-    if not missing.isEmpty():
-        raise MissingMember("fact lines without a dimension member")
-    fact.write.mode("overwrite").parquet(f"{out}/fact_sales")
+    # The calendar spans the export's own first to last date, so a line finds
+    # its date member whenever it has a date; the other keys come from left
+    # joins and are NULL when a member is missing. The count rides along the
+    # single write of the fact.
+    missing = (F.col("date_key").isNull() | F.col("store_key").isNull() | F.col("product_key").isNull()
+               | F.col("customer_key").isNull() | F.col("payment_key").isNull())
+    obs = Observation("fact_members")
+    fact.observe(obs, F.count_if(missing).alias("missing")).write.mode("overwrite").parquet(f"{out}/fact_sales")
+    if obs.get["missing"]:
+        raise MissingMember(f"{obs.get['missing']} fact lines without a dimension member")
     stored["fact_sales"] = spark.read.parquet(f"{out}/fact_sales")
     return stored
 
