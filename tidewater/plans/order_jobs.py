@@ -172,8 +172,8 @@ def store_first_order(spark: SparkSession, root: str) -> DataFrame:
     enriched = _enriched(spark, root)
     per_store = (enriched.where(F.col("_store_key").isNotNull())
                  .groupBy("_store_key")
-                 .agg(F.min_by(F.struct("order_id", "source_updated_at"),
-                               F.struct("source_updated_at", "order_id")).alias("_first"),
+                 .agg(F.min(F.when(F.col("source_updated_at").isNotNull(),
+                                   F.struct("source_updated_at", "order_id"))).alias("_first"),
                       F.count(F.lit(1)).alias("orders")))
     stores = read_source(spark, root, "shop_stores").withColumn(
         "_store_key", F.lower(F.trim("store_id")))
