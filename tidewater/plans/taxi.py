@@ -70,17 +70,18 @@ def to_silver(bronze: DataFrame) -> DataFrame:
         (seconds_between("tpepPickupDateTime", "tpepDropoffDateTime") / F.lit(60.0)).alias("trip_minutes"))
 
 
-def daily_gold(silver: DataFrame) -> DataFrame:
-    """Per pickup day: trips, revenue, mean revenue, minutes and distance (exact, half up)."""
+def daily_gold(silver: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per pickup day (and ``extra_keys``): trips, revenue, mean revenue, minutes and
+    distance, exact and rounded half up."""
     seconds = seconds_between("pickup_ts", "dropoff_ts").cast("decimal(20,0)")
-    g = silver.groupBy(F.to_date("pickup_ts").alias("pickup_date")).agg(
+    g = silver.groupBy(F.to_date("pickup_ts").alias("pickup_date"), *extra_keys).agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.sum(exact_decimal("total_amount")).alias("_rev"),
         F.avg(exact_decimal("total_amount")).alias("_avg_rev"),
         F.avg(seconds).alias("_avg_secs"),
         F.avg(exact_decimal("trip_distance")).alias("_avg_dist"))
     return g.select(
-        "pickup_date", "trip_count",
+        "pickup_date", *extra_keys, "trip_count",
         F.round("_rev", 2).cast("decimal(18,2)").alias("total_revenue"),
         F.round("_avg_rev", 2).cast("decimal(12,2)").alias("avg_revenue_per_trip"),
         F.round(F.col("_avg_secs") / F.lit(60), 1).cast("decimal(12,1)").alias("avg_trip_minutes"),
@@ -453,3 +454,13 @@ SELECT pickupZip, distance_band, count(*) AS trip_count,
          AS avg_fare_amount
 FROM v GROUP BY 1, 2
 """
+
+
+# Trips longer than this many miles are flagged as airport trips in the gold split.
+AIRPORT_MILES = 10
+
+
+def taxi_airport_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily gold split by an airport flag (trip distance over ten miles)."""
+    silver = to_silver(trips(spark, root)).withColumn("is_airport", F.col("trip_distance") > AIRPORT_MILES)
+    return daily_gold(silver, ("is_airport",))

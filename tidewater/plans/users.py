@@ -338,3 +338,26 @@ DUPLICATE_NORMALIZED_EMAILS_SQL = """
 SELECT lower(trim(email, ' ')) AS email_norm, count(*) AS raw_variants FROM account_status
 GROUP BY 1 HAVING count(*) >= 2
 """
+
+
+def refresh_user_post_summary(target: DataFrame | None, dim: DataFrame, posts: DataFrame) -> DataFrame:
+    """Incremental post summary: users with posts loaded after the stored maximum are
+    recomputed from all their posts and replace their rows; an empty target is built in full."""
+    from tidewater.operators.incremental import refresh_touched_keys
+
+    def build(some_posts: DataFrame) -> DataFrame:
+        authors = dim.join(some_posts.select("user_id").distinct(), "user_id", "left_semi")
+        return build_user_post_summary(authors, some_posts)
+
+    if target is None or target.isEmpty():
+        return build_user_post_summary(dim, posts)
+    return refresh_touched_keys(target, posts, build, "user_id", "user_key", "loaded_at",
+                                "last_post_loaded_at",
+                                key_map=lambda ids: dim.join(ids, "user_id", "left_semi").select("user_key"))
+
+
+def refresh_post_activity_daily(target: DataFrame | None, fct: DataFrame) -> DataFrame:
+    """Incremental daily activity: the latest stored load day and later days are rebuilt."""
+    from tidewater.functions.dates import utc_date
+    from tidewater.operators.incremental import refresh_from_boundary
+    return refresh_from_boundary(target, fct, build_post_activity_daily, utc_date("loaded_at"), "load_date")
