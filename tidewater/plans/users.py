@@ -288,42 +288,55 @@ def post_pii_scan(spark: SparkSession, root: str) -> DataFrame:
 def user_elt_run(spark: SparkSession, root: str) -> DataFrame:
     """Whole ELT run: stage, model, snapshot, marts, then the tests; one row per step.
 
-    Each model is written to the run's folder in dependency order and read
-    back by the models that use it; tests run last over the written models.
+    Models are published layer by layer (staging, marts, snapshots) as stored
+    tables with session views named ``<run>_<layer>_<model>``, in dependency
+    order; the tests are SQL over those views, run after every model exists.
     """
+    import uuid
+
+    from tidewater.operators.layers import drop_layer, publish
     from tidewater.session import work_dir
     out = work_dir(spark, "user-elt")
+    run = f"elt{uuid.uuid4().hex[:8]}"
     profiles = read_source(spark, root, "user_profiles")
     posts_raw = read_source(spark, root, "user_posts")
 
-    def write(name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-        return spark.read.parquet(f"{out}/{name}")
-
-    su = write("staged_users", stage_users(profiles))
-    sp = write("staged_posts", stage_posts(posts_raw))
-    dim = write("dim_users", build_dim_users(su))
-    fct = write("fct_posts", build_fct_posts(sp, dim))
-    ups = write("user_post_summary", build_user_post_summary(dim, sp))
-    pad = write("post_activity_daily", build_post_activity_daily(fct))
-    snap = write("user_snapshot", build_snapshot(profiles))
-    uar = write("user_activity_report", build_user_activity_report(dim, snap, fct))
+    def table(layer: str, name: str, df: DataFrame) -> DataFrame:
+        return publish(spark, df, f"{run}_{layer}", name, kind="table", root=out)
+
+    su = table("staging", "staged_users", stage_users(profiles))
+    sp = table("staging", "staged_posts", stage_posts(posts_raw))
+    snap = table("snapshots", "user_snapshot", build_snapshot(profiles))
+    dim = table("marts", "dim_users", build_dim_users(su))
+    fct = table("marts", "fct_posts", build_fct_posts(sp, dim))
+    ups = table("marts", "user_post_summary", build_user_post_summary(dim, sp))
+    pad = table("marts", "post_activity_daily", build_post_activity_daily(fct))
+    uar = table("marts", "user_activity_report", build_user_activity_report(dim, snap, fct))
     models = {"staged_users": su, "staged_posts": sp, "dim_users": dim, "fct_posts": fct,
               "user_post_summary": ups, "post_activity_daily": pad, "user_snapshot": snap,
               "user_activity_report": uar}
     rows = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(name).alias("name"), F.lit("model").alias("kind"), "row_count",
         F.lit(None).cast("boolean").alias("passed")) for name, df in models.items()]
-    email_bad = dim.where(F.col("email").isNotNull() & ~F.col("email").contains("@"))
-    orphan = orphans(sp, "user_id", su, "user_id")
-    nulls = null_counts(dim, ["user_key", "user_id", "email", "first_name", "last_name"])
-    for name, df, passed in [
-            ("email_format_test", email_bad, F.count(F.lit(1)) == 0),
-            ("orphan_posts_test", orphan, F.count(F.lit(1)) == 0),
-            ("user_not_null_tests", nulls, F.coalesce(F.max(F.col("null_rows")) == 0, F.lit(True)))]:
-        rows.append(df.agg(F.count(F.lit(1)).alias("row_count"), passed.alias("passed")).select(
+    tests = {
+        "email_format_test": (f"SELECT user_key, email FROM {run}_marts_dim_users "
+                              "WHERE email IS NOT NULL AND NOT contains(email, '@')"),
+        "orphan_posts_test": (f"SELECT p.post_id, p.user_id FROM {run}_staging_staged_posts p "
+                              f"LEFT ANTI JOIN {run}_staging_staged_users u ON p.user_id = u.user_id"),
+    }
+    for name, sql in tests.items():
+        rows.append(spark.sql(sql).agg(F.count(F.lit(1)).alias("row_count"),
+                                       (F.count(F.lit(1)) == 0).alias("passed")).select(
             F.lit(name).alias("name"), F.lit("test").alias("kind"), "row_count", "passed"))
-    return reduce(DataFrame.unionByName, rows)
+    nulls = null_counts(dim, ["user_key", "user_id", "email", "first_name", "last_name"])
+    rows.append(nulls.agg(F.count(F.lit(1)).alias("row_count"),
+                          F.coalesce(F.max(F.col("null_rows")) == 0, F.lit(True)).alias("passed")).select(
+        F.lit("user_not_null_tests").alias("name"), F.lit("test").alias("kind"), "row_count", "passed"))
+    result = reduce(DataFrame.unionByName, rows)
+    result = spark.createDataFrame(result.collect(), result.schema)
+    for layer in ("staging", "snapshots", "marts"):
+        drop_layer(spark, f"{run}_{layer}")
+    return result
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
