@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, functions as F
 
 from tidewater.functions.dates import date_key, day_name, iso_weekday
-from tidewater.functions.text import first_word, rest_words, squish
+from tidewater.functions.text import first_word, format_code, hash_code, rest_words, squish
 from tidewater.operators.dimensional import date_dimension
 from tidewater.operators.keys import dense_keys
 from tidewater.operators.quality import multiset_difference_count, repeated_keys
@@ -151,7 +151,8 @@ def normalize_flat(src: DataFrame) -> dict[str, DataFrame]:
     prod = dense_keys(prod, [F.asc("product_category"), F.asc("product_name"),
                              F.asc_nulls_first("product_brand")], "product_id")
     products = prod.join(categories, prod["product_category"] == categories["category_name"]) \
-        .select("product_id", "product_name", "category_id", "product_brand", "base_price")
+        .select("product_id", format_code("SKU-", "product_id", 5).alias("sku"), "product_name",
+                "category_id", "product_brand", "base_price")
     customers = customer_attributes(src).select(
         "customer_id", first_word("customer_name").alias("first_name"),
         rest_words("customer_name").alias("last_name"), "customer_segment", "customer_city")
@@ -169,10 +170,14 @@ def normalize_flat(src: DataFrame) -> dict[str, DataFrame]:
     headers_src = src.join(stores, ["store_name", "store_city", "store_region"])
     headers = headers_src.groupBy("order_id").agg(
         F.min("order_date").alias("order_date"), F.min("customer_id").alias("customer_id"),
-        F.min("store_id").alias("store_id"))
+        F.min("store_id").alias("store_id")).withColumn("order_number", format_code("ORD-", "order_id", 8))
     pay = src.withColumn("method_name", payment_label()).join(methods, "method_name")
     payments = pay.groupBy("order_id").agg(F.min("method_id").alias("method_id"),
+                                           F.min("method_name").alias("_method"),
                                            F.sum("total_amount").alias("amount"))
+    # Card payments carry a transaction code: the upper-case MD5 prefix of order and amount.
+    payments = payments.withColumn(
+        "transaction_code", F.when(F.col("_method") == "card", hash_code(["order_id", "amount"]))).drop("_method")
     return {"category": categories, "product": products, "customer": customers, "store": stores,
             "payment_method": methods, "order_header": headers, "order_line": order_lines,
             "payment": payments}
