@@ -103,3 +103,22 @@ def sales_by_customer_version(spark: SparkSession, root: str) -> DataFrame:
     return j.select("customer_id", "valid_from", "is_current",
                     F.coalesce("_n", F.lit(0)).cast("bigint").alias("line_count"),
                     F.coalesce("_rev", F.lit(0)).cast("decimal(20,2)").alias("revenue"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CUSTOMER_CURRENT_VIEW_SQL = """
+WITH u AS (SELECT * FROM customer_updates QUALIFY row_number() OVER (PARTITION BY update_id) = 1),
+t AS (SELECT customer_id, effective_date, received_at, update_id, trim(first_name, ' ') AS first_name,
+             trim(last_name, ' ') AS last_name, trim(segment, ' ') AS segment, trim(city, ' ') AS city FROM u),
+d AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY customer_id, effective_date
+                                                 ORDER BY received_at DESC, update_id DESC) = 1),
+c AS (SELECT *, row_number() OVER w AS rn, lag(first_name) OVER w AS p1, lag(last_name) OVER w AS p2,
+             lag(segment) OVER w AS p3, lag(city) OVER w AS p4
+      FROM d WINDOW w AS (PARTITION BY customer_id ORDER BY effective_date)),
+v AS (SELECT * FROM c WHERE rn = 1 OR first_name IS DISTINCT FROM p1 OR last_name IS DISTINCT FROM p2
+                         OR segment IS DISTINCT FROM p3 OR city IS DISTINCT FROM p4)
+SELECT customer_id, first_name, last_name, segment, city, effective_date AS current_since,
+       count(*) OVER (PARTITION BY customer_id) AS versions
+FROM v QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY effective_date DESC) = 1
+"""

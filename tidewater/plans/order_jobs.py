@@ -274,3 +274,23 @@ def run_latest_steps(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     top = top_n_per_group(log, ["feed"], [F.desc("started_at"), F.desc("id")], n, "recency_rank")
     return top.select("feed", F.col("recency_rank").cast("int"), "id", "run_id", "step_name", "logical_date",
                       "attempt_no", "status", "rows_loaded", "started_at", "finished_at")
+
+STAGED_ORDERS_SQL = """
+WITH usable AS (
+  SELECT response_id, logical_date, requested_at,
+         from_json(json_extract(body, '$.orders'),
+                   '[{"order_id": "VARCHAR", "store_id": "VARCHAR", "product_id": "VARCHAR",
+                      "quantity": "INTEGER", "unit_price_eur": "DECIMAL(10,2)", "source_updated_at": "VARCHAR"}]')
+           AS items
+  FROM order_responses
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body, '$.orders') = 'ARRAY'),
+deliveries AS (
+  SELECT response_id, logical_date, requested_at, unnest(items) AS o, generate_subscripts(items, 1) AS pos
+  FROM usable)
+SELECT o.order_id AS order_id, logical_date AS order_date, o.store_id AS store_id, o.product_id AS product_id,
+       o.quantity AS quantity, o.unit_price_eur AS unit_price_eur,
+       TRY_CAST(o.source_updated_at AS TIMESTAMPTZ) AS source_updated_at, requested_at AS loaded_at
+FROM deliveries
+WHERE o.order_id IS NOT NULL AND o.quantity IS NOT NULL AND o.unit_price_eur IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY requested_at DESC, response_id DESC, pos DESC) = 1
+"""
