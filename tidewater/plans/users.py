@@ -374,3 +374,27 @@ def refresh_post_activity_daily(target: DataFrame | None, fct: DataFrame) -> Dat
     from tidewater.functions.dates import utc_date
     from tidewater.operators.incremental import refresh_from_boundary
     return refresh_from_boundary(target, fct, build_post_activity_daily, utc_date("loaded_at"), "load_date")
+
+STAGED_POSTS_SQL = """
+SELECT post_id, user_id, title, body, extracted_at AS loaded_at FROM user_posts
+QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY extracted_at, user_id, title, body) = 1
+"""
+
+ORPHAN_POSTS_TEST_SQL = """
+WITH u AS (SELECT user_id FROM user_profiles WHERE login.uuid IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY login.uuid ORDER BY extracted_at DESC, record_id DESC) = 1),
+p AS (SELECT post_id, user_id FROM user_posts
+      QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY extracted_at, user_id, title, body) = 1)
+SELECT post_id, user_id FROM p WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM u WHERE user_id IS NOT NULL)
+"""
+
+EMAIL_KEY_COMPARISON_SQL = """
+WITH u AS (SELECT email FROM user_profiles WHERE login.uuid IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY login.uuid ORDER BY extracted_at DESC, record_id DESC) = 1),
+l AS (SELECT DISTINCT lower(trim(email, ' ')) AS k FROM u WHERE email IS NOT NULL),
+r AS (SELECT DISTINCT lower(trim(email, ' ')) AS k FROM account_status WHERE email IS NOT NULL)
+SELECT coalesce(l.k, r.k) AS email_norm,
+       CASE WHEN l.k IS NOT NULL AND r.k IS NOT NULL THEN 'matched' WHEN l.k IS NOT NULL THEN 'left_only'
+            ELSE 'right_only' END AS side
+FROM l FULL OUTER JOIN r ON l.k = r.k
+"""

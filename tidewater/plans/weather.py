@@ -327,3 +327,34 @@ def weather_backfill(spark: SparkSession, root: str, start: dt.date = DEFAULT_BA
     mart.stage(responses)
     mart.stage(responses)
     return mart.staged_rows().where(F.col("observation_date").between(F.lit(start), F.lit(end)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+STAGED_WEATHER_SQL = """
+WITH p AS (
+  SELECT response_id, city_id, city_name, country_code, latitude, longitude, fetched_at,
+         from_json(body, '{"daily": {"time": ["VARCHAR"], "temperature_2m_max": ["DECIMAL(38,18)"],
+                            "temperature_2m_min": ["DECIMAL(38,18)"], "precipitation_sum": ["DECIMAL(38,18)"],
+                            "wind_speed_10m_max": ["DECIMAL(38,18)"]}}').daily AS d
+  FROM weather_responses WHERE http_status = 200 AND json_valid(body)),
+r AS (
+  SELECT response_id, city_id, city_name, country_code, latitude, longitude, fetched_at, d,
+         unnest(d.time) AS t, generate_subscripts(d.time, 1) AS i FROM p),
+rows_ AS (
+  SELECT response_id, city_id, city_name, country_code, latitude, longitude, fetched_at,
+         CAST(t AS DATE) AS observation_date, d.temperature_2m_max[i] AS tmax, d.temperature_2m_min[i] AS tmin,
+         d.precipitation_sum[i] AS rain, d.wind_speed_10m_max[i] AS wind FROM r),
+w AS (SELECT * FROM rows_ QUALIFY row_number() OVER (PARTITION BY city_id, observation_date
+                                                    ORDER BY fetched_at DESC, response_id DESC) = 1),
+f AS (SELECT city_id, observation_date, latitude AS lat0, longitude AS lon0 FROM rows_
+      QUALIFY row_number() OVER (PARTITION BY city_id, observation_date ORDER BY fetched_at, response_id) = 1)
+SELECT w.city_id, city_name, country_code,
+       CAST(round(CAST(CAST(lat0 AS VARCHAR) AS DECIMAL(20, 10)), 4) AS DECIMAL(7, 4)) AS latitude,
+       CAST(round(CAST(CAST(lon0 AS VARCHAR) AS DECIMAL(20, 10)), 4) AS DECIMAL(7, 4)) AS longitude,
+       w.observation_date,
+       CAST(round(tmax, 1) AS DECIMAL(5, 1)) AS temp_max_c, CAST(round(tmin, 1) AS DECIMAL(5, 1)) AS temp_min_c,
+       CAST(round(rain, 1) AS DECIMAL(7, 1)) AS precipitation_mm,
+       CAST(round(wind, 1) AS DECIMAL(5, 1)) AS wind_speed_max_kmh, fetched_at AS loaded_at
+FROM w JOIN f ON w.city_id = f.city_id AND w.observation_date IS NOT DISTINCT FROM f.observation_date
+"""
