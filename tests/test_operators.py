@@ -165,3 +165,15 @@ def test_orphans_and_accepted_values(spark):
     assert sorted(r.id for r in quality.orphans(child, "parent", parent, "pid", nulls_fail=False).collect()) == [3]
     st = spark.createDataFrame([("active",), ("Active",), ("Active",), (None,)], "s string")
     assert sorted(map(tuple, quality.not_accepted(st, "s", ["active"]).collect())) == [("Active", 2)]
+
+
+def test_cleaning_rules(spark):
+    from tidewater.operators.cleaning import clean_measurements, coerce_and_impute, standardize
+    df = spark.createDataFrame([(" jean-luc ", " A@X.EE ", "k1"), ("mari", None, None)], "n string, e string, k string")
+    got = standardize(df, {"n": "title", "e": "lower"}, required=("k",)).collect()
+    assert [(r.n, r.e) for r in got] == [("Jean-Luc", "a@x.ee")]
+    m = spark.createDataFrame([(1.26, None), (None, 2.0)], "t double, r double")
+    cleaned = clean_measurements(m, {"t": (1, "decimal(5,1)")}, {"r": 0}, required=("t",)).collect()
+    assert [(str(r.t), r.r) for r in cleaned] == [("1.3", 0.0)]
+    raw = spark.createDataFrame([("1",), ("x",), (None,), ("3",)], "v string")
+    assert sorted(r.v for r in coerce_and_impute(raw, ["v"]).collect()) == [1.0, 2.0, 2.0, 3.0]

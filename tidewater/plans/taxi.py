@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tidewater.functions.dates import seconds_between
 from tidewater.functions.numbers import band, exact_decimal, safe_ratio
 from tidewater.operators.changes import VersionedTable, delete_where, merge_changes, update_where
+from tidewater.operators.cleaning import coerce_and_impute
 from tidewater.operators.rows import neighbour_values, ranked_top_k, top_n_per_group
 from tidewater.session import work_dir
 from tidewater.sources import files
@@ -203,10 +204,8 @@ def taxi_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def taxi_impute_passengers(spark: SparkSession, root: str) -> DataFrame:
     """Missing passenger counts replaced by the mean over all non-null counts."""
-    df = trips(spark, root)
-    mean = df.agg(F.avg("passengerCount")).first()[0]
-    return df.select("trip_id", F.coalesce(F.col("passengerCount").cast("double"),
-                                           F.lit(mean).cast("double")).alias("passenger_count"))
+    df = trips(spark, root).select("trip_id", F.col("passengerCount").alias("passenger_count"))
+    return coerce_and_impute(df, ["passenger_count"])
 
 
 def taxi_top_fare_days(spark: SparkSession, root: str, k: int = 5) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tidewater.functions.privacy import (EMAIL_PATTERN, PERSONAL_CODE_PATTERN, PHONE_PATTERN,
                                          count_matches, mask_email, mask_phone)
-from tidewater.functions.text import full_name, normalize_key, title_case
+from tidewater.functions.text import full_name, normalize_key
+from tidewater.operators.cleaning import standardize
 from tidewater.operators.dimensional import history_versions
 from tidewater.operators.quality import not_accepted, null_counts, orphans, repeated_keys
 from tidewater.operators.rows import first_per_key, latest_per_key
@@ -63,14 +64,13 @@ def stage_posts(posts: DataFrame) -> DataFrame:
 
 def build_dim_users(staged: DataFrame) -> DataFrame:
     """Title-cased trimmed names, normalised email, trimmed address, full name."""
-    first = title_case(F.trim("first_name"))
-    last = title_case(F.trim("last_name"))
-    return staged.select(
-        F.col("uuid").alias("user_key"), "user_id", first.alias("first_name"), last.alias("last_name"),
-        full_name(first, last).alias("full_name"), normalize_key("email").alias("email"),
-        F.trim("city").alias("city"), F.trim("state").alias("state"),
-        F.trim("country").alias("country"), F.trim("street").alias("street"),
-        F.trim("postcode").alias("postcode"), "registered_date")
+    std = standardize(staged, {"first_name": "title", "last_name": "title", "email": "lower", "city": "trim",
+                               "state": "trim", "country": "trim", "street": "trim", "postcode": "trim"},
+                      required=("uuid",))
+    return std.select(
+        F.col("uuid").alias("user_key"), "user_id", "first_name", "last_name",
+        full_name("first_name", "last_name").alias("full_name"), "email", "city", "state", "country",
+        "street", "postcode", "registered_date")
 
 
 def build_fct_posts(posts: DataFrame, dim: DataFrame) -> DataFrame:

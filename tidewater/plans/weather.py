@@ -19,6 +19,7 @@ from pyspark.sql.types import (ArrayType, DecimalType, DoubleType, LongType, Map
 from tidewater.functions.numbers import exact_decimal
 from tidewater.functions.text import capitalize_first
 from tidewater.operators.changes import VersionedTable
+from tidewater.operators.cleaning import clean_measurements
 from tidewater.session import work_dir
 from tidewater.sources.tables import read_source
 
@@ -169,12 +170,10 @@ def stage_weather(responses: DataFrame) -> DataFrame:
 
 def clean_weather(staged: DataFrame) -> DataFrame:
     """Drop rows without a date or maximum; missing rain and wind become 0."""
-    return (staged.where(F.col("observation_date").isNotNull() & F.col("temp_max_c").isNotNull())
-            .withColumns({"temp_max_c": F.round("temp_max_c", 1).cast("decimal(5,1)"),
-                          "temp_min_c": F.round("temp_min_c", 1).cast("decimal(5,1)"),
-                          "precipitation_mm": F.coalesce("precipitation_mm", F.lit(0)).cast("decimal(7,1)"),
-                          "wind_speed_max_kmh": F.coalesce("wind_speed_max_kmh", F.lit(0)).cast("decimal(5,1)")})
-            .select(*STAGED_COLUMNS))
+    cleaned = clean_measurements(
+        staged, {"temp_max_c": (1, "decimal(5,1)"), "temp_min_c": (1, "decimal(5,1)")},
+        {"precipitation_mm": 0, "wind_speed_max_kmh": 0}, required=("observation_date", "temp_max_c"))
+    return cleaned.select(*STAGED_COLUMNS)
 
 
 def build_obt(clean: DataFrame, countries: DataFrame) -> DataFrame:
