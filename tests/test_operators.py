@@ -14,6 +14,19 @@ def test_dense_keys_are_gapless_in_order_across_partitions(spark):
     assert got == list(enumerate(sorted(values), start=1))
 
 
+def test_numbered_within_matches_row_number_with_a_hot_group(spark):
+    rng = random.Random(11)
+    # One group holds most rows so that it spans several range partitions; one group is NULL.
+    data = [("hot", rng.randrange(10**6)) for _ in range(3000)] + \
+        [(f"g{i % 7}", rng.randrange(10**6)) for i in range(300)] + [(None, 5), (None, 1)]
+    df = spark.createDataFrame(data, "g string, v bigint").repartition(9)
+    got = keys.numbered_within(df, ["g"], ["v"], "n")
+    assert got.columns == ["g", "v", "n"]
+    w = Window.partitionBy("g").orderBy("v")
+    want = df.withColumn("n", F.row_number().over(w))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
 def test_dense_keys_start_and_empty_input(spark):
     df = spark.createDataFrame([], "v bigint")
     assert keys.dense_keys(df, ["v"], "key", start=5).count() == 0

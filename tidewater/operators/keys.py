@@ -50,3 +50,24 @@ def extend_keys(existing: DataFrame, candidates: DataFrame, id_col: str,
     current_max = existing.agg(F.max(key_col)).first()[0] or 0
     fresh = dense_keys(new_ids, [id_col], key_col, start=int(current_max) + 1, key_type=key_type)
     return existing.select(id_col, key_col).unionByName(fresh.select(id_col, key_col))
+
+
+def numbered_within(df: DataFrame, groups: list[str], order: list[Column | str],
+                    col: str = "row_no") -> DataFrame:
+    """Number the rows 1, 2, 3, ... within each group in ``order``.
+
+    Equal to ``row_number`` over a window partitioned by ``groups``, but a
+    large group is not moved into one task: the rows take dense keys in the
+    order (groups, then ``order``), where the range sort splits a hot group
+    across partitions, and each group's first key, a partially aggregated
+    minimum, is subtracted. NULL group values form a group of their own.
+    """
+    keyed = dense_keys(df, [*groups, *order], "_seq", key_type="bigint")
+    starts = keyed.groupBy(*[F.col(g).alias(f"_g_{g}") for g in groups]).agg(F.min("_seq").alias("_start"))
+    cond = None
+    for g in groups:
+        eq = keyed[g].eqNullSafe(starts[f"_g_{g}"])
+        cond = eq if cond is None else (cond & eq)
+    joined = keyed.join(starts, cond)
+    return joined.select(*[keyed[c] for c in df.columns],
+                         (F.col("_seq") - F.col("_start") + 1).cast("int").alias(col))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, fu
 from tidewater.functions.dates import date_key, day_name, iso_weekday
 from tidewater.functions.text import first_word, format_code, hash_code, rest_words, squish
 from tidewater.operators.dimensional import date_dimension
-from tidewater.operators.keys import dense_keys
+from tidewater.operators.keys import dense_keys, numbered_within
 from tidewater.operators.quality import multiset_difference_count, repeated_keys
 from tidewater.session import work_dir
 from tidewater.sources.tables import read_source
@@ -164,9 +164,10 @@ def normalize_flat(src: DataFrame) -> dict[str, DataFrame]:
                      F.col("product_category").alias("_pc"), F.col("product_brand").alias("_pb"))
     lines = src.join(pk, (src["product_name"] == pk["_pn"]) & (src["product_category"] == pk["_pc"])
                      & src["product_brand"].eqNullSafe(pk["_pb"]))
-    w = Window.partitionBy("order_id").orderBy("product_id", "quantity", "unit_price", "total_amount")
-    order_lines = lines.select("order_id", F.row_number().over(w).alias("line_no"), "product_id",
-                               "quantity", "unit_price", F.col("total_amount").alias("line_total"))
+    order_lines = numbered_within(
+        lines.select("order_id", "product_id", "quantity", "unit_price", F.col("total_amount").alias("line_total")),
+        ["order_id"], ["product_id", "quantity", "unit_price", "line_total"], "line_no"
+    ).select("order_id", "line_no", "product_id", "quantity", "unit_price", "line_total")
     headers_src = src.join(stores, ["store_name", "store_city", "store_region"])
     headers = headers_src.groupBy("order_id").agg(
         F.min("order_date").alias("order_date"), F.min("customer_id").alias("customer_id"),

@@ -34,10 +34,14 @@ def read_csv_dialect(spark: SparkSession, path: str, schema: StructType | str, s
 
 
 def write_csv_dialect(df: DataFrame, path: str, sep: str, encoding: str) -> None:
-    """Write one CSV file with a header in the given separator and code page."""
+    """Write CSV with a header in the given separator and code page.
+
+    Each task writes its own part file (each with the header), so the export
+    scales with the cluster; readers take the folder.
+    """
     if encoding.upper().replace("_", "-") not in ("UTF-8", "UTF8"):
         df.sparkSession.conf.set("spark.sql.legacy.javaCharsets", "true")
-    (df.coalesce(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("sep", sep)
+    (df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("sep", sep)
      .option("encoding", encoding).csv(path))
 
 
