@@ -116,6 +116,21 @@ def test_rebuild_replaces_only_requested_days(spark, sf001):
         sorted(map(tuple, full.drop("rebuilt_at").collect()))
 
 
+def test_gate_rebuilds_only_the_days_before_an_unknown_member(spark, tmp_path):
+    from tidewater.operators.quality import GateClosed
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    stores = spark.createDataFrame([("S-1", "Pood", "Tartu", "Lõuna")], "store_id string, store_name string, city string, region string")
+    products = spark.createDataFrame([("P-1", "Tee", "Jook")], "product_id string, product_name string, category string")
+    wh = orders.OrderWarehouse(spark, str(tmp_path / "wh"), made_up_responses(spark), stores, products, new=True)
+    wh.stage(wh.responses)
+    with pytest.raises(GateClosed):
+        wh.rebuild([d2, d1], check_gate=True)
+    assert {r.sales_date for r in wh.daily_sales().collect()} == {d1}
+    steps = wh.read_log().where(F.col("step_name") == "build_analytics")
+    assert sorted((r.logical_date, r.status, r.rows_loaded) for r in steps.collect()) == \
+        [(d1, "success", 1), (d2, "error", 0)]
+
+
 def test_daily_sales_order_count_sums_to_staged_count(spark, sf001):
     total = order_jobs.daily_product_sales(spark, sf001).agg(F.sum("order_count")).first()[0]
     assert total == order_jobs.staged_orders(spark, sf001).count()

@@ -259,10 +259,15 @@ class OrderWarehouse:
     # -- log
     def log(self, step: str, day: dt.date, status: str, rows: int, message: str,
             started: dt.datetime, attempt: int = 1) -> None:
+        self.log_many([(step, day, status, rows, message, started)], attempt)
+
+    def log_many(self, entries: list[tuple], attempt: int = 1) -> None:
+        """Append (step, day, status, rows, message, started) log rows in one write."""
         finished = dt.datetime.now(dt.timezone.utc)
-        row = [(time.time_ns() // 1000, self.run_id, self.feed, step, day, attempt, status,
-                int(rows), message, started, finished)]
-        self.spark.createDataFrame(row, RUN_LOG_SCHEMA).write.mode("append").parquet(self.log_path)
+        base = time.time_ns() // 1000
+        rows = [(base + i, self.run_id, self.feed, step, day, attempt, status, int(n), message, started, finished)
+                for i, (step, day, status, n, message, started) in enumerate(entries)]
+        self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).write.mode("append").parquet(self.log_path)
 
     def read_log(self) -> DataFrame:
         try:
@@ -322,18 +327,36 @@ class OrderWarehouse:
         return public_staged(self.staged.read(current))
 
     def rebuild(self, days: list[dt.date], check_gate: bool = False) -> None:
-        """Replace the daily sales of ``days`` (and only those) from the staged orders."""
-        for day in days:
-            started = dt.datetime.now(dt.timezone.utc)
-            enriched = enrich_orders(self.staged_orders().where(F.col("order_date") == F.lit(day)),
-                                     self.stores, self.products)
-            if check_gate and not gate_rows(enriched).isEmpty():
-                self.log("build_analytics", day, "error", 0, "unknown store or product ids", started)
-                raise GateClosed(f"unknown dimension members on {day}")
-            rows = build_daily_sales(enriched)
-            replace_partitions(self.spark, rows, self.daily_path, "sales_date", [day])
-            self.log("build_analytics", day, "success", self.daily_sales([day]).count(),
-                     "daily sales rebuilt", started)
+        """Replace the daily sales of ``days`` (and only those) from the staged orders.
+
+        All days are rebuilt together: one aggregation over the staged orders
+        of those days, one write that overwrites just their partitions, and
+        one grouped read of the written rows for the per-day log counts. With
+        ``check_gate``, the days before the first day holding store or product
+        ids missing from the dimensions are rebuilt, that day is logged as an
+        error and the run stops.
+        """
+        days = sorted(set(days))
+        if not days:
+            return
+        started = dt.datetime.now(dt.timezone.utc)
+        enriched = enrich_orders(self.staged_orders().where(F.col("order_date").isin(days)),
+                                 self.stores, self.products)
+        blocked = None
+        if check_gate:
+            unknown = F.col("store_name").isNull() | F.col("product_name").isNull()
+            blocked = enriched.where(unknown).agg(F.min("order_date")).first()[0]
+        ready = [d for d in days if blocked is None or d < blocked]
+        if ready:
+            rows = build_daily_sales(enriched.where(F.col("order_date").isin(ready)))
+            replace_partitions(self.spark, rows, self.daily_path, "sales_date", ready)
+            # One count per rebuilt day: as many rows as days were asked for.
+            counts = dict(self.daily_sales(ready).groupBy("sales_date").count().collect())
+            self.log_many([("build_analytics", d, "success", counts.get(d, 0), "daily sales rebuilt", started)
+                           for d in ready])
+        if blocked is not None:
+            self.log("build_analytics", blocked, "error", 0, "unknown store or product ids", started)
+            raise GateClosed(f"unknown dimension members on {blocked}")
 
     def daily_sales(self, days: list[dt.date] | None = None) -> DataFrame:
         df = self.spark.read.parquet(self.daily_path)
