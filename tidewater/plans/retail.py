@@ -458,6 +458,19 @@ SELECT order_date, store_name, count(*) AS line_count, sum(quantity) AS total_qu
 FROM retail_export GROUP BY order_date, store_name
 """
 
+SEGMENT_ANALYSIS_SQL = """
+WITH g AS (
+  SELECT customer_segment, count(DISTINCT customer_id) AS customers, count(*) AS line_count,
+         sum(total_amount) AS revenue, CAST(sum(total_amount) * 100 AS HUGEINT) AS cents
+  FROM retail_export GROUP BY customer_segment)
+SELECT customer_segment, customers, line_count, CAST(revenue AS DECIMAL(20, 2)) AS revenue,
+       CAST(sign(cents) * ((2 * abs(cents) + line_count) // (2 * line_count)) / 100.0 AS DECIMAL(20, 2))
+         AS avg_line_amount,
+       CAST(sign(cents) * ((2 * abs(cents) + customers) // (2 * customers)) / 100.0 AS DECIMAL(20, 2))
+         AS revenue_per_customer
+FROM g
+"""
+
 CATEGORY_SALES_SQL = """
 SELECT product_category, count(*) AS line_count, sum(quantity) AS total_quantity,
        sum(total_amount) AS revenue,

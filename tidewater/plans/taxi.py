@@ -455,6 +455,77 @@ FROM v GROUP BY 1, 2
 """
 
 
+# Exact decimals of the doubles, in units of 1e-8 (the scale of the exact reading).
+_EXACT_UNITS = "CAST(CAST(CAST({c} AS VARCHAR) AS DECIMAL(24, 8)) * 100000000 AS HUGEINT)"
+
+TAXI_GOLD_DAILY_SQL = f"""
+WITH v AS (
+  SELECT CAST(tpepPickupDateTime AS DATE) AS pickup_date,
+         {_EXACT_UNITS.format(c="totalAmount")} AS r,
+         {_EXACT_UNITS.format(c="tripDistance")} AS d,
+         CAST(trunc(epoch(tpepDropoffDateTime) - epoch(tpepPickupDateTime)) AS HUGEINT) AS s
+  FROM taxi_trips
+  WHERE fareAmount > 0 AND tripDistance > 0 AND tpepDropoffDateTime > tpepPickupDateTime)
+SELECT pickup_date, count(*) AS trip_count,
+       CAST(sign(sum(r)) * ((2 * abs(sum(r)) + 1000000) // 2000000) / 100.0 AS DECIMAL(18, 2)) AS total_revenue,
+       CAST(sign(sum(r)) * ((2 * abs(sum(r)) + count(r) * 1000000) // (2 * count(r) * 1000000)) / 100.0
+            AS DECIMAL(12, 2)) AS avg_revenue_per_trip,
+       CAST(((20 * sum(s) + count(*) * 60) // (120 * count(*))) / 10.0 AS DECIMAL(12, 1)) AS avg_trip_minutes,
+       CAST(((2 * sum(d) + count(d) * 1000000) // (2 * count(d) * 1000000)) / 100.0 AS DECIMAL(12, 2))
+         AS avg_trip_distance
+FROM v GROUP BY 1
+"""
+
+# The holiday calendar as SQL rows (apostrophes doubled).
+_HOLIDAY_ROWS = ", ".join("(DATE '{}', '{}')".format(d, n.replace("'", "''")) for d, n in HOLIDAYS_2016)
+
+TAXI_HOLIDAY_TRIPS_SQL = f"""
+SELECT t.trip_id, h.holiday_date AS pickup_date, h.holiday_name, t.fareAmount
+FROM taxi_trips t JOIN (VALUES {_HOLIDAY_ROWS}) h(holiday_date, holiday_name)
+  ON CAST(t.tpepPickupDateTime AS DATE) = h.holiday_date
+"""
+
+TAXI_HOLIDAY_FLAG_SQL = f"""
+WITH v AS (
+  SELECT coalesce(CAST(tpepPickupDateTime AS DATE) IN (SELECT holiday_date FROM (VALUES {_HOLIDAY_ROWS})
+                                                       h(holiday_date, holiday_name)), false) AS is_holiday,
+         {_EXACT_UNITS.format(c="fareAmount")} AS f
+  FROM taxi_trips)
+SELECT is_holiday, count(*) AS trips,
+       CAST(sign(sum(f)) * ((2 * abs(sum(f)) + count(f) * 1000000) // (2 * count(f) * 1000000)) / 100.0
+            AS DECIMAL(12, 2)) AS avg_fare
+FROM v GROUP BY 1
+"""
+
+# Days ranked by the mean fare at the scale Spark averages decimals to (12 places).
+TAXI_TOP_FARE_DAYS_SQL = f"""
+WITH g AS (
+  SELECT CAST(tpepPickupDateTime AS DATE) AS pickup_date, count(*) AS trip_count,
+         sum({_EXACT_UNITS.format(c="fareAmount")}) AS total, count({_EXACT_UNITS.format(c="fareAmount")}) AS n
+  FROM taxi_trips WHERE fareAmount IS NOT NULL GROUP BY 1),
+m AS (
+  SELECT pickup_date, trip_count, total, n,
+         sign(total) * ((2 * abs(total) * 10000 + n) // (2 * n)) AS mean12
+  FROM g)
+SELECT row_number() OVER (ORDER BY mean12 DESC NULLS LAST, pickup_date ASC NULLS FIRST) AS day_rank,
+       pickup_date, trip_count,
+       CAST(sign(total) * ((2 * abs(total) + n * 1000000) // (2 * n * 1000000)) / 100.0 AS DECIMAL(12, 2)) AS avg_fare
+FROM m ORDER BY mean12 DESC NULLS LAST, pickup_date ASC NULLS FIRST LIMIT 5
+"""
+
+TAXI_IMPUTE_PASSENGERS_SQL = """
+SELECT trip_id, coalesce(TRY_CAST(CAST(passengerCount AS VARCHAR) AS DOUBLE),
+                         avg(TRY_CAST(CAST(passengerCount AS VARCHAR) AS DOUBLE)) OVER ()) AS passenger_count
+FROM taxi_trips
+"""
+
+TAXI_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(CAST({c} AS DOUBLE)) AS n, avg(CAST({c} AS DOUBLE)) AS mean, "
+    f"stddev_samp(CAST({c} AS DOUBLE)) AS stddev, min(CAST({c} AS DOUBLE)) AS min_value, "
+    f"max(CAST({c} AS DOUBLE)) AS max_value FROM taxi_trips"
+    for c in ["passengerCount", "tripDistance", "fareAmount", "totalAmount"])
+
+
 # Trips longer than this many miles are flagged as airport trips in the gold split.
 AIRPORT_MILES = 10
 
