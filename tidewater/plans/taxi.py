@@ -458,24 +458,29 @@ FROM v GROUP BY 1, 2
 # Exact decimals of the doubles, in units of 1e-8 (the scale of the exact reading).
 _EXACT_UNITS = "CAST(CAST(CAST({c} AS VARCHAR) AS DECIMAL(24, 8)) * 100000000 AS HUGEINT)"
 
-TAXI_GOLD_DAILY_SQL = f"""
+def _gold_sql(key_sql: str = "", key: str = "") -> str:
+    """Daily gold over the silver rows, with an optional extra grouping key."""
+    return f"""
 WITH v AS (
-  SELECT CAST(tpepPickupDateTime AS DATE) AS pickup_date,
+  SELECT CAST(tpepPickupDateTime AS DATE) AS pickup_date{key_sql},
          {_EXACT_UNITS.format(c="totalAmount")} AS r,
          {_EXACT_UNITS.format(c="tripDistance")} AS d,
          CAST(trunc(epoch(tpepDropoffDateTime) - epoch(tpepPickupDateTime)) AS HUGEINT) AS s
   FROM taxi_trips
   WHERE fareAmount > 0 AND tripDistance > 0 AND tpepDropoffDateTime > tpepPickupDateTime)
-SELECT pickup_date, count(*) AS trip_count,
+SELECT pickup_date{key}, count(*) AS trip_count,
        CAST(sign(sum(r)) * ((2 * abs(sum(r)) + 1000000) // 2000000) / 100.0 AS DECIMAL(18, 2)) AS total_revenue,
        CAST(sign(sum(r)) * ((2 * abs(sum(r)) + count(r) * 1000000) // (2 * count(r) * 1000000)) / 100.0
             AS DECIMAL(12, 2)) AS avg_revenue_per_trip,
        CAST(((20 * sum(s) + count(*) * 60) // (120 * count(*))) / 10.0 AS DECIMAL(12, 1)) AS avg_trip_minutes,
        CAST(((2 * sum(d) + count(d) * 1000000) // (2 * count(d) * 1000000)) / 100.0 AS DECIMAL(12, 2))
          AS avg_trip_distance
-FROM v GROUP BY 1
+FROM v GROUP BY ALL
 """
 
+
+TAXI_GOLD_DAILY_SQL = _gold_sql()
+
 # The holiday calendar as SQL rows (apostrophes doubled).
 _HOLIDAY_ROWS = ", ".join("(DATE '{}', '{}')".format(d, n.replace("'", "''")) for d, n in HOLIDAYS_2016)
 
@@ -526,9 +531,26 @@ TAXI_PROFILE_SQL = "\nUNION ALL\n".join(
     for c in ["passengerCount", "tripDistance", "fareAmount", "totalAmount"])
 
 
+TAXI_BUSIEST_ZIP_BANDS_SQL = f"""
+WITH b AS ({TAXI_BAND_SUMMARY_SQL})
+SELECT row_number() OVER (ORDER BY trip_count DESC, pickupZip, distance_band) AS group_rank,
+       pickupZip, distance_band, trip_count, avg_trip_distance, avg_fare_amount
+FROM b ORDER BY trip_count DESC, pickupZip, distance_band LIMIT 30
+"""
+
+TAXI_METRIC_UNITS_SQL = """
+SELECT CAST(tpepPickupDateTime AS DATE) AS pickup_date, count(*) AS trips,
+       sum(tripDistance * 1.60934) AS total_km, sum(fareAmount * 0.92) AS total_fare_eur
+FROM taxi_trips
+WHERE fareAmount > 0 AND tripDistance > 0 AND tpepDropoffDateTime > tpepPickupDateTime
+GROUP BY 1
+"""
+
 # Trips longer than this many miles are flagged as airport trips in the gold split.
 AIRPORT_MILES = 10
 
+TAXI_AIRPORT_DAILY_SQL = _gold_sql(f", tripDistance > {AIRPORT_MILES} AS is_airport", ", is_airport")
+
 
 def taxi_airport_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily gold split by an airport flag (trip distance over ten miles)."""
