@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidewater.functions.dates import local_hour, part_of_day, utc_date
+from tidewater.operators.dimensional import time_dimension
 from tidewater.operators.quality import repeated_keys, rule_summary, schema_matches, split_quarantine
-from tidewater.operators.rows import first_per_key, latest_per_key
+from tidewater.operators.rows import first_per_key, latest_per_key, top_n_per_group
 from tidewater.plans.orders import (BUSINESS_ZONE, DAILY_SALES_COLUMNS, STAGED_ORDER_SCHEMA,
                                     UNKNOWN_REGION, OrderWarehouse, build_daily_sales,
                                     dimension_members, enrich_orders, fetch_outcomes, gate_rows,
@@ -246,7 +247,6 @@ FROM shop_stores, (VALUES ('manager'), ('cashier'), ('courier')) AS r(role)
 def time_of_day_dim(spark: SparkSession, root: str) -> DataFrame:
     """The 24-hour time dimension (key hour + 1, part of day, business hours 8-17),
     restricted to the hours at which staged orders occur in the shop's local time."""
-    from tidewater.operators.dimensional import time_dimension
     hours = _staged(spark, root).select(local_hour("source_updated_at", BUSINESS_ZONE).alias("hour")).distinct()
     return time_dimension(spark).join(hours, "hour", "left_semi").select(
         "time_key", "hour", "part_of_day", "is_business_hours")
@@ -255,8 +255,6 @@ def time_of_day_dim(spark: SparkSession, root: str) -> DataFrame:
 def sales_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Orders and gross sales per local hour of the staged orders, with the hour's part of
     day, business-hours flag and share of all gross sales in percent (one decimal)."""
-    from pyspark.sql import Window
-    from tidewater.operators.dimensional import time_dimension
     enriched = _enriched(spark, root)
     per_hour = (enriched.select(local_hour("source_updated_at", BUSINESS_ZONE).alias("hour"), "total_amount_eur")
                 .groupBy("hour").agg(F.count(F.lit(1)).alias("order_count"),
@@ -269,7 +267,6 @@ def sales_by_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def run_latest_steps(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ``n`` most recent step rows of each feed in the run log, newest first."""
-    from tidewater.operators.rows import top_n_per_group
     log = read_source(spark, root, "run_log")
     top = top_n_per_group(log, ["feed"], [F.desc("started_at"), F.desc("id")], n, "recency_rank")
     return top.select("feed", F.col("recency_rank").cast("int"), "id", "run_id", "step_name", "logical_date",

@@ -9,17 +9,22 @@ address column changes; a record per extract bounds each user's history.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from tidewater.functions.dates import utc_date
 from tidewater.functions.privacy import (EMAIL_PATTERN, PERSONAL_CODE_PATTERN, PHONE_PATTERN,
                                          count_matches, mask_email, mask_phone)
 from tidewater.functions.text import full_name, normalize_key
 from tidewater.operators.cleaning import standardize
 from tidewater.operators.dimensional import history_versions
+from tidewater.operators.incremental import refresh_from_boundary, refresh_touched_keys
+from tidewater.operators.layers import drop_layer, publish
 from tidewater.operators.quality import not_accepted, null_counts, orphans, repeated_keys
 from tidewater.operators.rows import first_per_key, latest_per_key
+from tidewater.session import work_dir
 from tidewater.sources.tables import read_source
 
 # Open end of a snapshot version.
@@ -101,7 +106,6 @@ def build_user_post_summary(dim: DataFrame, posts: DataFrame) -> DataFrame:
 
 def build_post_activity_daily(fct: DataFrame) -> DataFrame:
     """Posts, mean and total body length per user and UTC load day."""
-    from tidewater.functions.dates import utc_date
     g = fct.groupBy("user_key", utc_date("loaded_at").alias("load_date")).agg(
         F.count(F.lit(1)).alias("posts_count"), F.sum("body_length").alias("_total"),
         F.count("body_length").alias("_n"))
@@ -230,7 +234,6 @@ def user_not_null_tests(spark: SparkSession, root: str) -> DataFrame:
 
 def user_integration(spark: SparkSession, root: str) -> DataFrame:
     """Staged users with account status matched on normalised email (full refresh)."""
-    from tidewater.session import work_dir
     users = _models(spark, root)["staged_users"].select("uuid", normalize_key("email").alias("email_norm"))
     status = read_source(spark, root, "account_status").select(
         normalize_key("email").alias("_k"), "account_status", "source_system",
@@ -292,10 +295,7 @@ def user_elt_run(spark: SparkSession, root: str) -> DataFrame:
     tables with session views named ``<run>_<layer>_<model>``, in dependency
     order; the tests are SQL over those views, run after every model exists.
     """
-    import uuid
 
-    from tidewater.operators.layers import drop_layer, publish
-    from tidewater.session import work_dir
     out = work_dir(spark, "user-elt")
     run = f"elt{uuid.uuid4().hex[:8]}"
     profiles = read_source(spark, root, "user_profiles")
@@ -356,7 +356,6 @@ GROUP BY 1 HAVING count(*) >= 2
 def refresh_user_post_summary(target: DataFrame | None, dim: DataFrame, posts: DataFrame) -> DataFrame:
     """Incremental post summary: users with posts loaded after the stored maximum are
     recomputed from all their posts and replace their rows; an empty target is built in full."""
-    from tidewater.operators.incremental import refresh_touched_keys
 
     def build(some_posts: DataFrame) -> DataFrame:
         authors = dim.join(some_posts.select("user_id").distinct(), "user_id", "left_semi")
@@ -371,8 +370,6 @@ def refresh_user_post_summary(target: DataFrame | None, dim: DataFrame, posts: D
 
 def refresh_post_activity_daily(target: DataFrame | None, fct: DataFrame) -> DataFrame:
     """Incremental daily activity: the latest stored load day and later days are rebuilt."""
-    from tidewater.functions.dates import utc_date
-    from tidewater.operators.incremental import refresh_from_boundary
     return refresh_from_boundary(target, fct, build_post_activity_daily, utc_date("loaded_at"), "load_date")
 
 STAGED_POSTS_SQL = """
