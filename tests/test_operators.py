@@ -58,7 +58,7 @@ def test_neighbour_values_match_a_plain_window(spark):
     data += [data[5], data[17]]  # exact copies stay adjacent
     df = (spark.createDataFrame(data, "id bigint, ts timestamp_ntz, v double")
           .withColumn("d", F.to_date("ts")))
-    got = rows.neighbour_values(df, ["d"], "ts", "id", "v", slice_seconds=600)
+    got = rows.neighbour_values(df, ["d"], "ts", "id", "v")
     w = Window.partitionBy("d").orderBy("ts", "id")
     want = df.withColumn("prev_value", F.lag("v").over(w)).withColumn("next_value", F.lead("v").over(w))
     cols = ["id", "ts", "v", "prev_value", "next_value"]

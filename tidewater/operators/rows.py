@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tidewater.operators.keys import dense_keys
+
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column | str],
                    columns: list[str] | None = None) -> DataFrame:
@@ -45,33 +47,36 @@ def ranked_top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "ra
 
 
 def neighbour_values(df: DataFrame, groups: list[str], time_col: str, tie_col: str,
-                     value_col: str, slice_seconds: int = 60,
-                     prev_col: str = "prev_value", next_col: str = "next_value") -> DataFrame:
+                     value_col: str, prev_col: str = "prev_value",
+                     next_col: str = "next_value") -> DataFrame:
     """Previous and next ``value_col`` within each group, in (time, tie) order.
 
-    A plain ``lag``/``lead`` over the group would sort a whole group in one
-    task. Instead rows are windowed per time slice of ``slice_seconds``; the
-    first and last row of each slice take their outer neighbour from a slice
-    summary (one row per slice, bounded by the time span, not the data).
+    Equal to ``lag``/``lead`` over a window partitioned by ``groups``, but a
+    plain window would sort a whole group (a busy day, even a busy instant) in
+    one task. Here the rows take dense keys in (groups, time, tie) order, and
+    the range sort behind them splits any hot group or instant across tasks.
+    Each row is then sent to its own key, to the next key (as that row's
+    previous value) and to the previous key (as its next value); grouping by
+    key brings at most three records together. A neighbour from another group
+    is discarded.
     """
-    sliced = df.withColumn("_slice", F.floor(F.unix_micros(F.col(time_col).cast("timestamp"))
-                                             / F.lit(slice_seconds * 1_000_000)))
-    w = Window.partitionBy(*groups, "_slice").orderBy(time_col, tie_col)
-    inner = (sliced
-             .withColumn(prev_col, F.lag(value_col).over(w))
-             .withColumn(next_col, F.lead(value_col).over(w))
-             .withColumn("_is_first", F.lag(F.lit(1)).over(w).isNull())
-             .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull()))
-    order = F.struct(F.col(time_col), F.col(tie_col))
-    summary = (sliced.groupBy(*groups, "_slice")
-               .agg(F.min_by(value_col, order).alias("_first_v"),
-                    F.max_by(value_col, order).alias("_last_v")))
-    ws = Window.partitionBy(*groups).orderBy("_slice")
-    edges = summary.select(*groups, "_slice",
-                           F.lag("_last_v").over(ws).alias("_before"),
-                           F.lead("_first_v").over(ws).alias("_after"))
-    joined = inner.join(edges, [*groups, "_slice"], "left")
-    return (joined
-            .withColumn(prev_col, F.when(F.col("_is_first"), F.col("_before")).otherwise(F.col(prev_col)))
-            .withColumn(next_col, F.when(F.col("_is_last"), F.col("_after")).otherwise(F.col(next_col)))
-            .drop("_slice", "_is_first", "_is_last", "_before", "_after"))
+    keyed = dense_keys(df, [*groups, time_col, tie_col], "_seq", key_type="bigint")
+    row = F.struct(*[F.col(c) for c in df.columns])
+    side = F.struct(F.struct(*[F.col(g) for g in groups]).alias("g"), F.col(value_col).alias("v"))
+    row_type = keyed.select(row.alias("r")).schema["r"].dataType
+    side_type = keyed.select(side.alias("s")).schema["s"].dataType
+    no_row, no_side = F.lit(None).cast(row_type), F.lit(None).cast(side_type)
+    mine = keyed.select("_seq", row.alias("_row"), no_side.alias("_p"), no_side.alias("_n"))
+    as_prev = keyed.select((F.col("_seq") + 1).alias("_seq"), no_row.alias("_row"), side.alias("_p"),
+                           no_side.alias("_n"))
+    as_next = keyed.select((F.col("_seq") - 1).alias("_seq"), no_row.alias("_row"), no_side.alias("_p"),
+                           side.alias("_n"))
+    records = mine.unionByName(as_prev).unionByName(as_next)
+    met = (records.groupBy("_seq")
+           .agg(F.max("_row").alias("_row"), F.max("_p").alias("_p"), F.max("_n").alias("_n"))
+           .where(F.col("_row").isNotNull()))
+    own = F.struct(*[F.col(f"_row.{g}") for g in groups])
+    return met.select(
+        *[F.col(f"_row.{c}").alias(c) for c in df.columns],
+        F.when(F.col("_p.g").eqNullSafe(own), F.col("_p.v")).alias(prev_col),
+        F.when(F.col("_n.g").eqNullSafe(own), F.col("_n.v")).alias(next_col))
