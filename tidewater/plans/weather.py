@@ -330,6 +330,38 @@ def weather_backfill(spark: SparkSession, root: str, start: dt.date = DEFAULT_BA
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+COUNTRY_TABLE_SQL = """
+SELECT json_extract_string(payload, '$.cca3') AS country_code,
+       coalesce(json_extract_string(payload, '$.name.common'), 'Unknown') AS name,
+       json_extract_string(payload, '$.capital[0]') AS capital,
+       coalesce(CAST(json_extract_string(payload, '$.population') AS BIGINT), 0) AS population,
+       coalesce(CAST(trunc(CAST(json_extract_string(payload, '$.area') AS DECIMAL(38, 18))) AS BIGINT), 0)
+         AS area_km2,
+       upper(substr(region_query, 1, 1)) || lower(substr(region_query, 2)) AS continent
+FROM country_records
+"""
+
+# Density to two places, half up, from whole people and whole square kilometres.
+COUNTRY_LOAD_SQL = f"""
+SELECT country_code, name, capital, population, area_km2, continent,
+       CAST(CASE WHEN area_km2 = 0 THEN 0
+                 ELSE ((200 * CAST(population AS HUGEINT) + area_km2) // (2 * area_km2)) / 100.0 END
+            AS DECIMAL(20, 2)) AS density
+FROM ({COUNTRY_TABLE_SQL})
+"""
+
+COUNTRY_DENSITY_TOP20_SQL = f"""
+SELECT row_number() OVER (ORDER BY density DESC, country_code ASC NULLS FIRST) AS density_rank,
+       country_code, name, capital, population, area_km2, continent, density
+FROM ({COUNTRY_LOAD_SQL})
+ORDER BY density DESC, country_code ASC NULLS FIRST LIMIT 20
+"""
+
+COUNTRIES_PER_REGION_SQL = f"""
+SELECT continent, count(*) AS countries, sum(population) AS total_population
+FROM ({COUNTRY_TABLE_SQL}) GROUP BY continent
+"""
+
 STAGED_WEATHER_SQL = """
 WITH p AS (
   SELECT response_id, city_id, city_name, country_code, latitude, longitude, fetched_at,
