@@ -362,6 +362,21 @@ SELECT continent, count(*) AS countries, sum(population) AS total_population
 FROM ({COUNTRY_TABLE_SQL}) GROUP BY continent
 """
 
+# The first currency is the first key of the currencies object, in document order.
+COUNTRY_DETAILS_SQL = """
+WITH c AS (SELECT payload, json_keys(payload, '$.currencies')[1] AS cur FROM country_records)
+SELECT json_extract_string(payload, '$.cca3') AS country_code,
+       json_extract_string(payload, '$.name.common') AS country_name,
+       json_extract_string(payload, '$.capital[0]') AS capital,
+       CAST(json_extract(payload, '$.latlng[0]') AS DOUBLE) AS latitude,
+       CAST(json_extract(payload, '$.latlng[1]') AS DOUBLE) AS longitude,
+       CAST(json_extract_string(payload, '$.population') AS BIGINT) AS population,
+       CAST(CAST(json_extract_string(payload, '$.area') AS DECIMAL(38, 18)) AS DOUBLE) AS area_km2,
+       coalesce(cur, '') AS currency_code,
+       coalesce(json_extract_string(payload, '$.currencies."' || cur || '".name'), '') AS currency_name
+FROM c
+"""
+
 STAGED_WEATHER_SQL = """
 WITH p AS (
   SELECT response_id, city_id, city_name, country_code, latitude, longitude, fetched_at,
