@@ -377,6 +377,22 @@ SELECT json_extract_string(payload, '$.cca3') AS country_code,
 FROM c
 """
 
+WEATHER_DAILY_FLAT_SQL = """
+WITH p AS (
+  SELECT response_id, city_id, city_name, country_code, latitude, longitude, fetched_at,
+         from_json(body, '{"daily": {"time": ["VARCHAR"], "temperature_2m_max": ["DECIMAL(38,18)"],
+                            "temperature_2m_min": ["DECIMAL(38,18)"], "precipitation_sum": ["DECIMAL(38,18)"],
+                            "wind_speed_10m_max": ["DECIMAL(38,18)"]}}').daily AS d
+  FROM weather_responses WHERE http_status = 200 AND json_valid(body)),
+r AS (
+  SELECT *, unnest(d.time) AS t, generate_subscripts(d.time, 1) AS i FROM p)
+SELECT response_id, city_id, city_name, country_code, latitude, longitude, CAST(t AS DATE) AS observation_date,
+       CAST(d.temperature_2m_max[i] AS DOUBLE) AS temp_max_c, CAST(d.temperature_2m_min[i] AS DOUBLE) AS temp_min_c,
+       CAST(d.precipitation_sum[i] AS DOUBLE) AS precipitation_mm,
+       CAST(d.wind_speed_10m_max[i] AS DOUBLE) AS wind_speed_max_kmh, fetched_at
+FROM r
+"""
+
 STAGED_WEATHER_SQL = """
 WITH p AS (
   SELECT response_id, city_id, city_name, country_code, latitude, longitude, fetched_at,
