@@ -12,53 +12,68 @@ from __future__ import annotations
 
 import base64
 import os
+import sys
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tidewater.llm.storage import Tables
+from tidewater.llm.storage import Tables, broadcast_below
 
 #: How the byte-level vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words of which a worker keeps the ids, twice over.
-KEPT_WORDS = 150_000
+KEPT_WORDS = 250_000
 
 
-class ByteTokenizer:
+class NotAlone(Exception):
+    """White space meets white space: how it splits depends on both sides."""
+
+
+class ByteTokenizer(dict):
     """Ids as little-endian unsigned 32-bit integers.
 
     A single space between two other characters always starts a new unit, so
-    words are encoded on their own and frequent ones only once.
+    words are encoded on their own, and this dictionary keeps those of frequent ones.
     """
 
     def __init__(self, ranks_file: str):
         import tiktoken
 
+        super().__init__()
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return pa.array(self._encoding.encode_ordinary(text), pa.uint32()).to_numpy().astype("<u4").tobytes()
-
-    def _word(self, word: str) -> bytes:
-        ids = self._recent.get(word)
+        ids = array("I", self._encoding.encode_ordinary(text))
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= KEPT_WORDS:
+            self._older = dict(self)
+            self.clear()
+        ids = self._older.get(word)
         if ids is None:
-            if len(self._recent) >= KEPT_WORDS:
-                self._recent, self._older = {}, self._recent
-            ids = self._recent[word] = self._older.get(word) or self._ids(" " + word)
+            if not word or word[0].isspace() or word[-1].isspace():
+                raise NotAlone
+            ids = self._ids(" " + word)
+        self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         first, *words = text.split(" ")
-        # Where white space meets white space, its split depends on the neighbours.
-        if not first or first[-1].isspace() or any(not w or w[0].isspace() or w[-1].isspace() for w in words):
+        if not first or first[-1].isspace():
+            return self._ids(text)
+        try:
+            return self._ids(first) + b"".join([self[w] for w in words])
+        except NotAlone:
             return self._ids(text)
-        return self._ids(first) + b"".join([self._word(w) for w in words])
 
 
 @lru_cache(maxsize=2)
@@ -106,7 +121,7 @@ def pack(spark: SparkSession, docs: DataFrame, ranks_file: str | None = None, le
     totals = stored.groupBy("chunk").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("chunk", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
-    placed = stored.join(bases, "chunk").withColumn("at", F.col("base") + F.col("start"))
+    placed = stored.join(broadcast_below(bases), "chunk").withColumn("at", F.col("base") + F.col("start"))
     pieces = F.expr(f"""transform(sequence(at div {length}, (at + n_tokens - 1) div {length}), w -> named_struct(
         'sequence_id', w, 'from', greatest(w * {length}, at), 'to', least((w + 1) * {length}, at + n_tokens)))""")
     cut = F.transform(pieces, lambda p: F.struct(
