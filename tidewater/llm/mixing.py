@@ -18,7 +18,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tidewater.llm.storage import Tables
+from tidewater.llm.storage import Tables, broadcast_below
 
 PERIOD = 1000
 #: Sources scheduled on their own; smaller ones share one place in the schedule.
@@ -98,7 +98,7 @@ def mixed(spark: SparkSession, docs: DataFrame, order: list[str], weights: dict[
     plan = json.dumps([r | {"part": alive[r["part"]]} for r in plan])
     kind = "array<struct<part int, first bigint, last bigint, begin bigint, times array<int>>>"
     plan = spark.range(1).select(F.inline(F.from_json(F.lit(plan), kind)))
-    ranked = stored.join(runs.select("part", "task", "head", "before"), ["part", "task"]).withColumn(
+    ranked = stored.join(broadcast_below(runs.select("part", "task", "head", "before")), ["part", "task"]).withColumn(
         "rank", F.col("before") + F.col("tag") - F.col("head")).withColumn("block", F.expr(f"rank div {block_rows}"))
     placed = ranked.join(F.broadcast(plan), (ranked["part"] == plan["part"])
                          & F.col("block").between(F.col("first"), F.col("last")))

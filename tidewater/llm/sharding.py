@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tidewater.llm.storage import Tables
+from tidewater.llm.storage import Tables, broadcast_below
 
 
 def shuffled_shards(spark: SparkSession, docs: DataFrame, shards: int, seed: int = 0,
@@ -47,16 +47,17 @@ def shuffled_shards(spark: SparkSession, docs: DataFrame, shards: int, seed: int
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
     rows = stored.count()
-    return (stored.join(starts, "bucket")
+    return (stored.join(broadcast_below(starts), "bucket")
             .withColumn("at", F.col("first") + F.col("nth"))
             .withColumn("shard", F.expr(f"int(at * {shards} div {max(rows, 1)})"))
             .select("record", "shard", F.expr(f"at - (shard * {rows}L + {shards - 1}) div {shards}").alias("slot")))
 
 
 def write_shards(shards: DataFrame, path: str) -> None:
-    """One folder a shard, its rows in the order of their slots."""
+    """One folder a shard, its rows in the order of their slots. A column shard of the rows gives way to the new one."""
     ordered = shards.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.select("shard", "record.*").write.partitionBy("shard").parquet(path)
+    own = F.col("record").dropFields("shard").alias("record")
+    ordered.select("shard", own).select("shard", "record.*").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
