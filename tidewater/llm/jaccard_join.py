@@ -33,8 +33,10 @@ from tidewater.llm.storage import Tables, broadcast_below
 KEPT_WORDS, KEPT_SETS = 300_000, 100_000
 #: Sets of a neighbourhood that one task compares at most; two tiles have half of them each.
 MOST_SETS = 8000
+#: Texts that common runs are counted in, and the share of them from which a run is common.
+SAMPLE, COMMON = 3000, 0.01
 #: Each size class reaches this many times as far as the one before.
-CLASS_RATIO = 1.7
+CLASS_RATIO = 1.25
 
 
 @dataclass(frozen=True)
@@ -86,26 +88,42 @@ def size_class(size: float) -> int:
     return floor(log(size) / log(CLASS_RATIO) + 1e-9)
 
 
-def signatures(own: np.ndarray, how: Closeness) -> np.ndarray:
+def common_runs(texts: DataFrame, rows: int, how: Closeness) -> np.ndarray:
+    """Shingles that many texts have, by a sample of ``SAMPLE`` texts: a few hundred for each word of a text at most."""
+    def give(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingles(t, how.words) for t in batch.column("text").to_pylist()]
+            yield pa.record_batch([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))], ["run"])
+
+    sample = texts.where(F.rand(29) < SAMPLE / max(rows, 1)).select("text").mapInArrow(give, "run bigint")
+    often = sample.groupBy("run").count().where(F.col("count") >= max(COMMON * min(SAMPLE, rows), 3))
+    return np.sort(np.array([r["run"] for r in often.collect()], np.int64).view(np.uint64))
+
+
+def signatures(own: np.ndarray, how: Closeness, common: np.ndarray = np.zeros(0, np.uint64)) -> np.ndarray:
     """Hashes of blocks of a set, of which two close but different sets have one in common.
 
-    A class of sizes has ``blocks`` blocks, where close sets differ in ``most``
-    at the most, so they share ``blocks - most``. Blocks with less than two
-    elements are common to many sets. They are left out unless the set has so
-    many of them that they might be all that it shares.
+    ``common`` elements are left out of the blocks: without them two sets differ
+    in no more than before, and a passage that many texts share doesn't make
+    blocks alike.
+
+    A class of sizes has half as many ``blocks`` again as close sets can differ
+    in (``most``), so they share ``blocks - most`` at least. Small blocks are
+    common to many sets. Each set leaves out its ``blocks - most - 1`` smallest;
+    the largest block that two close sets share is never among these.
     """
-    found = []
-    for c in range(size_class(len(own)), size_class(len(own) * 100 / how.percent) + 1):
+    found, size = [], len(own)
+    own = np.setdiff1d(own, common, assume_unique=True) if len(common) else own
+    for c in range(size_class(size), size_class(size * 100 / how.percent) + 1):
         most = how.difference(ceil(CLASS_RATIO ** (c + 1)))
         if most == 0:
             continue  # close sets of this size are equal
-        blocks = most + 1 + most // 8
+        blocks = most + 1 + most // 2
         ends = np.searchsorted(own, np.arange(1, blocks, dtype=np.uint64) * np.uint64(2**64 // blocks))
         ends = np.concatenate([[0], ends, [len(own)]])
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(own))])[ends]
         hashes = mixed(np.diff(sums) ^ (np.arange(blocks, dtype=np.uint64) + np.uint64(c << 40)))
-        full = np.diff(ends) >= 2
-        found.append(hashes[full] if (~full).sum() < blocks - most else hashes)
+        found.append(hashes[np.argsort(np.diff(ends), kind="stable")[blocks - most - 1 :]])
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
@@ -182,8 +200,10 @@ def document_sets(docs: DataFrame, how: Closeness, keep: list[str]) -> DataFrame
     return docs.select(*keep, "text").mapInArrow(describe, f"{kinds}, n_shingles bigint, set_id binary")
 
 
-def neighbourhoods(spark: SparkSession, docs: DataFrame, how: Closeness) -> DataFrame:
+def neighbourhoods(spark: SparkSession, docs: DataFrame, how: Closeness, rows: int) -> DataFrame:
     """(node, root) of all sets that have a block in common with another; a node is 64 bits of a set_id."""
+    common = spark.sparkContext.broadcast(common_runs(docs, rows, how))
+
     def give(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given: set[int] = set()
         for batch in batches:
@@ -193,7 +213,7 @@ def neighbourhoods(spark: SparkSession, docs: DataFrame, how: Closeness) -> Data
                 node = int.from_bytes(xxhash.xxh3_128_digest(own)[:8], "big", signed=True)
                 if len(own) and node not in given:
                     given.add(node)
-                    found.append(signatures(own, how))
+                    found.append(signatures(own, how, common.value))
                     nodes.append(np.full(len(found[-1]), node))
             if len(given) > KEPT_SETS:
                 given.clear()
@@ -216,7 +236,7 @@ def linked(spark: SparkSession, docs: DataFrame, how: Closeness, keep: list[str]
     tables = Tables(spark, "jaccard-join")
     sets = tables.store(document_sets(docs, how, keep), "sets")
     node = F.conv(F.substring(F.hex("set_id"), 1, 16), 16, -10).cast("long")
-    near = tables.store(neighbourhoods(spark, docs, how), "neighbourhoods")
+    near = tables.store(neighbourhoods(spark, docs, how, sets.count()), "neighbourhoods")
     sizes = near.groupBy("root").count()
     one = (sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
            .withColumn("node", node).join(near, "node").join(sizes, "root")
