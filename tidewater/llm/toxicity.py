@@ -24,7 +24,7 @@ from tidewater.llm.learning import Features, Sample, held_out, labelled_sample
 WORDS = re.compile(r"\w+")
 TERM_BITS = 20
 #: Labelled rows that the machine learns from, its most terms, and the length of their vectors.
-MOST_ROWS, MOST_TERMS, FACTORS = 12_000, 2000, 4
+MOST_ROWS, MOST_TERMS, FACTORS = 8000, 600, 4
 #: Words whose terms a worker remembers.
 KEPT_WORDS = 200_000
 #: Least chi-squared statistic of a term.
@@ -60,12 +60,12 @@ def telling_terms(sample: Sample) -> np.ndarray:
     return np.sort(best[chi2[best] >= LEAST_CHI2]).astype(np.int32)
 
 
-def fit(sample: Sample, steps: int = 300) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def fit(sample: Sample, steps: int = 150) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Terms, their parameters (weight, then vector) and the bias, for labels 0 and 1."""
     chosen = telling_terms(sample)
     share = (float(sample.label.sum()) + 1) / (len(sample.label) + 2) if len(sample.label) else 0.01
     bias = np.array([np.log(share / (1 - share))])
-    theta = np.random.default_rng(5).normal(0, 0.05, (len(chosen), 1 + FACTORS))
+    theta = np.random.default_rng(5).normal(0, 0.05, (len(chosen), 1 + FACTORS)).astype(np.float32)
     theta[:, 0] = 0
     if not len(chosen):
         return chosen, theta, bias
@@ -77,13 +77,13 @@ def fit(sample: Sample, steps: int = 300) -> tuple[np.ndarray, np.ndarray, np.nd
     for step in range(1, steps + 1):
         sums = x @ theta[:, 1:]
         error = 1 / (1 + np.exp(-np.clip(score(bias, x @ theta[:, 0], sums, x @ (theta[:, 1:] ** 2)), -30, 30)))
-        error -= sample.label
+        error = (error - sample.label).astype(np.float32)
         pairs = x.T @ (error[:, None] * sums) - (x.T @ error)[:, None] * theta[:, 1:]
         slopes = [np.array([error.mean()]), np.hstack([(x.T @ error)[:, None], pairs]) / n + 1e-4 * theta]
         for i, (slope, target) in enumerate(zip(slopes, (bias, theta))):  # Adam's steps
             means[i] = 0.9 * means[i] + 0.1 * slope
             squares[i] = 0.99 * squares[i] + 0.01 * slope**2
-            target -= 0.05 * means[i] / (1 - 0.9**step) / (np.sqrt(squares[i] / (1 - 0.99**step)) + 1e-8)
+            target -= (0.05 * means[i] / (1 - 0.9**step) / (np.sqrt(squares[i] / (1 - 0.99**step)) + 1e-8)).astype(target.dtype)
     return chosen, theta, bias
 
 
