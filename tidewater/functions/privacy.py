@@ -11,7 +11,7 @@ ColumnOrName = Column | str
 #   containing a dot that is neither first nor last;
 # phone: '+' and 7 to 15 digits, single spaces allowed between digits;
 # personal code: exactly 11 digits starting with 1-6, no digit right before or after.
-EMAIL_PATTERN = r"(?U)[^\s@]+@[^\s@.][^\s@]*\.[^\s@]*[^\s@.]"
+EMAIL_PATTERN = r"(?U)[^\s@]+@[^\s@]+\.[^\s@]+"
 PHONE_PATTERN = r"(?U)\+\d(?: ?\d){6,14}"
 PERSONAL_CODE_PATTERN = r"(?U)(?<!\d)[1-6]\d{10}(?!\d)"
 

@@ -67,8 +67,9 @@ def text_length(c: ColumnOrName) -> Column:
 
 
 def format_code(prefix: str, n: ColumnOrName, width: int) -> Column:
-    """Zero-padded code such as ``SKU-00042``."""
-    return F.concat(F.lit(prefix), F.lpad(_col(n).cast("string"), width, "0"))
+    """Code padded with zeros to ``width`` digits, such as ``SKU-00042``; longer numbers stay whole."""
+    digits = _col(n).cast("string")
+    return F.concat(F.lit(prefix), F.lpad(digits, F.greatest(F.lit(width), F.length(digits)), F.lit("0")))
 
 
 def hash_code(cols: list[ColumnOrName], n: int = 8) -> Column:

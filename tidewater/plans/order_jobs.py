@@ -246,10 +246,10 @@ FROM shop_stores, (VALUES ('manager'), ('cashier'), ('courier')) AS r(role)
 
 def time_of_day_dim(spark: SparkSession, root: str) -> DataFrame:
     """The 24-hour time dimension (key hour + 1, part of day, business hours 8-17),
-    restricted to the hours at which staged orders occur in the shop's local time."""
-    hours = _staged(spark, root).select(local_hour("source_updated_at", BUSINESS_ZONE).alias("hour")).distinct()
-    return time_dimension(spark).join(hours, "hour", "left_semi").select(
-        "time_key", "hour", "part_of_day", "is_business_hours")
+    with the staged orders of each hour in the shop's local time; hours without any have 0."""
+    orders = _staged(spark, root).groupBy(local_hour("source_updated_at", BUSINESS_ZONE).alias("hour")).count()
+    return time_dimension(spark).join(orders, "hour", "left").select(
+        "time_key", "hour", "part_of_day", "is_business_hours", F.coalesce("count", F.lit(0)).alias("order_count"))
 
 
 def sales_by_hour(spark: SparkSession, root: str) -> DataFrame:

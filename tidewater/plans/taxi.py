@@ -74,18 +74,20 @@ def to_silver(bronze: DataFrame) -> DataFrame:
 def daily_gold(silver: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Per pickup day (and ``extra_keys``): trips, revenue, mean revenue, minutes and
     distance, exact and rounded half up."""
-    seconds = seconds_between("pickup_ts", "dropoff_ts").cast("decimal(20,0)")
+    seconds = seconds_between("pickup_ts", "dropoff_ts").cast("long")
     g = silver.groupBy(F.to_date("pickup_ts").alias("pickup_date"), *extra_keys).agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.sum(exact_decimal("total_amount")).alias("_rev"),
         F.avg(exact_decimal("total_amount")).alias("_avg_rev"),
-        F.avg(seconds).alias("_avg_secs"),
+        F.sum(seconds).alias("_secs"),
         F.avg(exact_decimal("trip_distance")).alias("_avg_dist"))
     return g.select(
         "pickup_date", *extra_keys, "trip_count",
         F.round("_rev", 2).cast("decimal(18,2)").alias("total_revenue"),
         F.round("_avg_rev", 2).cast("decimal(12,2)").alias("avg_revenue_per_trip"),
-        F.round(F.col("_avg_secs") / F.lit(60), 1).cast("decimal(12,1)").alias("avg_trip_minutes"),
+        # Tenths of a minute in whole numbers, so that the mean is rounded once.
+        F.expr("cast(sign(_secs) * ((20 * abs(_secs) + 60 * trip_count) div (120 * trip_count)) as decimal(12,0)) / 10")
+        .cast("decimal(12,1)").alias("avg_trip_minutes"),
         F.round("_avg_dist", 2).cast("decimal(12,2)").alias("avg_trip_distance"))
 
 

@@ -1,6 +1,6 @@
 """Streaming jobs over the source tables, each a function of (spark, root).
 
-The source folder is read as a file stream restricted to one table's files;
+A table, one file or a folder of many, is read as a file stream;
 sinks, state tables and checkpoints live in a fresh folder of the session's
 checkpoint directory.
 """
@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.session import work_dir
 from tidewater.sources.tables import read_source
-from tidewater.streaming.jobs import (read_file_stream, stream_clean_trips, stream_stage_weather,
-                                      stream_upsert_orders)
+from tidewater.streaming.jobs import stream_clean_trips, stream_stage_weather, stream_upsert_orders
 
 
 def _table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     schema = read_source(spark, root, name).schema
-    return read_file_stream(spark, root, schema, file_glob=f"{name}.parquet")
+    return spark.readStream.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def taxi_stream_clean(spark: SparkSession, root: str) -> DataFrame:
