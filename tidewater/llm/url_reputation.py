@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tidewater.llm.storage import Tables, broadcast_below
+
 #: Addresses that are settled beforehand: host with the path's beginning, and the verdict. The longest that fits counts.
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
          "net/fr/": "block"}
@@ -42,7 +44,9 @@ def reputations(outcomes: DataFrame) -> DataFrame:
     labels = F.split("host", r"\.")
     last = lambda n: F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), ".")
     two = last(2).isin(*TWO_LABEL_SUFFIXES)
-    hosts = outcomes.groupBy("host").agg(F.count("poor").alias("n0"), F.sum("poor").alias("k0")).select(
+    # One row a host; stored, as every level reads it again.
+    counts = outcomes.groupBy("host").agg(F.count("poor").alias("n0"), F.sum("poor").alias("k0"))
+    hosts = Tables(outcomes.sparkSession, "reputation").store(counts, "hosts").select(
         "*", F.when(two, last(3)).otherwise(last(2)).alias("domain"), F.when(two, last(2)).otherwise(last(1)).alias("suffix"))
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n0").alias("n1"), F.sum("k0").alias("k1"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n1").alias("n2"), F.sum("k1").alias("k2"))
@@ -81,7 +85,7 @@ def judged_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str]) -> D
     known = reputations(outcomes)
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     ruled = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")]
-    return split.join(known, "host", "left").withColumn("rule", rule).select(
+    return split.join(broadcast_below(known, 500_000), "host", "left").withColumn("rule", rule).select(
         "page_id", "host", "path", "rule",
         F.coalesce(ruled, F.when(F.col("least") > MOST_POOR, "block").otherwise("allow")).alias("verdict"),
         F.col("share").alias("poor_share"))
