@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from tidewater.llm.jaccard_join import HASHES, mixed
+from tidewater.llm.jaccard_join import HASHES, KEPT_SETS, mixed
 from tidewater.llm.storage import Tables, broadcast_below
 
 #: Words of a passage at least, of a suffix's head, and heads of which one is kept at least.
@@ -103,10 +103,13 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
                          "texts")
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given: set[int] = set()
         for batch in batches:
             heads, places = [np.zeros(0, np.uint64)], []
-            for text in batch.column("text").to_pylist():
-                found = run_hashes(text, HEAD)[0]
+            for text, own in zip(batch.column("text").to_pylist(), batch.column("a").to_pylist()):
+                # A copy has the same suffixes at the same places.
+                found = np.zeros(0, np.uint64) if own in given else run_hashes(text, HEAD)[0]
+                given.add(own)
                 places.append(minimisers(found))
                 heads.append(found[places[-1]])
             row = pa.array(np.repeat(np.arange(len(places)), [len(p) for p in places]))
@@ -114,11 +117,17 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
                                    batch.column("b").take(row),
                                    pa.array(np.concatenate([np.zeros(0, np.int64), *places]).astype(np.int32))],
                                   ["head", "a", "b", "at"])
-
-    kept = docs.select("a", "b", "text").mapInArrow(suffixes, "head bigint, a bigint, b bigint, at int")
-    twice = kept.withColumn("low", F.expr("min(struct(a, b, at)) over (partition by head)")).withColumn(
-        "high", F.expr("max(struct(a, b, at)) over (partition by head)")).where("low != high")
-    marked = tables.store(twice.groupBy("a", "b").agg(F.collect_set("at").alias("places")), "marked")
+            if len(given) > KEPT_SETS:
+                given.clear()
+
+    # Heads and runs are counted before they are joined, so a passage that a third of all texts has fills no task.
+    kept = tables.store(docs.select("a", "b", "text").mapInArrow(suffixes, "head bigint, a bigint, b bigint, at int"),
+                        "suffixes")
+    where = F.xxhash64("a", "b", "at")
+    twice = kept.groupBy("head").agg(F.min(where).alias("low"), F.max(where).alias("high")).where("low != high")
+    marked = tables.store(kept.join(twice, "head", "left_semi").groupBy("a", "b").agg(
+        F.collect_set("at").alias("places")), "marked")
+    tables.drop("suffixes")
     chosen = texts.join(marked, ["a", "b"])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,11 +148,11 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     once = docs.join(broadcast_below(chosen, 500_000), ["a", "b"]).where(F.col("doc_id").eqNullSafe(F.col("first_id")))
     kind = dict(texts.dtypes)["first_id"]
-    found = once.select("text", "places", "first_id", "a", "b").mapInArrow(
-        extend, f"run bigint, first_id {kind}, a bigint, b bigint, at int")
+    found = tables.store(once.select("text", "places", "first_id", "a", "b").mapInArrow(
+        extend, f"run bigint, first_id {kind}, a bigint, b bigint, at int"), "runs")
     place = F.struct("first_id", "a", "b", "at")
-    found = found.withColumn("low", F.expr("min(struct(first_id, a, b, at)) over (partition by run)")).withColumn(
-        "high", F.expr("max(struct(first_id, a, b, at)) over (partition by run)")).where("low != high")
+    found = found.join(found.groupBy("run").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+                       .where("low != high").select("run", "low"), "run")
     starts = found.groupBy("a", "b").agg(F.collect_set(F.when(place == F.col("low"), F.col("at"))).alias("first"),
                                          F.collect_set(F.when(place != F.col("low"), F.col("at"))).alias("later"))
 
@@ -154,7 +163,10 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 [("start", pa.int32()), ("stop", pa.int32()), ("repeats", pa.bool_())])))], ["a", "b", "spans"])
 
     merged_spans = starts.mapInArrow(merge, "a bigint, b bigint, spans array<struct<start int, stop int, repeats boolean>>")
-    return tables.store(texts.join(merged_spans, ["a", "b"], "left").where("copies > 1 or spans is not null"), "passages")
+    passages = tables.store(texts.join(merged_spans, ["a", "b"], "left").where("copies > 1 or spans is not null"),
+                            "passages")
+    tables.drop("runs")
+    return passages
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
