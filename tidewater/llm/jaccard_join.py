@@ -33,6 +33,8 @@ from tidewater.llm.storage import Tables, broadcast_below
 KEPT_WORDS, KEPT_SETS = 300_000, 100_000
 #: Sets of a neighbourhood that one task compares at most; two tiles have half of them each.
 MOST_SETS = 8000
+#: Parts that the sets of one block are dealt into before they meet.
+BLOCK_PARTS = 64
 #: Texts that common runs are counted in, and the share of them from which a run is common.
 SAMPLE, COMMON = 3000, 0.01
 #: Each size class reaches this many times as far as the one before.
@@ -221,8 +223,12 @@ def neighbourhoods(spark: SparkSession, docs: DataFrame, how: Closeness, rows: i
                                   ["block", "node"])
 
     blocks = docs.select("text").mapInArrow(give, "block bigint, node bigint")
-    hub = F.expr("min(node) over (partition by block)")
-    return components(spark, blocks.select(F.col("node").alias("a"), hub.alias("b")).where("a != b"))
+    # Two levels of hubs: a block that very many sets have is split between tasks first.
+    local = blocks.withColumn("hub", F.expr(f"min(node) over (partition by block, pmod(node, {BLOCK_PARTS}))"))
+    hubs = local.where("node = hub").select("block", "node").select(
+        F.col("node").alias("a"), F.expr("min(node) over (partition by block)").alias("b"))
+    edges = local.select(F.col("node").alias("a"), F.col("hub").alias("b")).unionByName(hubs)
+    return components(spark, edges.where("a != b"))
 
 
 def linked(spark: SparkSession, docs: DataFrame, how: Closeness, keep: list[str]) -> DataFrame:
