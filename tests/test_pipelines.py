@@ -131,6 +131,28 @@ def test_gate_rebuilds_only_the_days_before_an_unknown_member(spark, tmp_path):
         [(d1, "success", 1), (d2, "error", 0)]
 
 
+def test_weather_without_a_date_is_staged_once(spark, sf001):
+    odd_day = F.regexp_replace("body", r'("time": ?\[)"[^"]*"', '$1"no date"')
+    resp = weather._responses(spark, sf001).where("http_status = 200").limit(1).withColumn("body", odd_day)
+    rows = weather.weather_candidates(resp)
+    once = weather.reduce_weather(rows)
+    assert once.where("observation_date is null").count() == 1
+    assert weather.merge_weather_state(once, rows).count() == once.count()
+
+
+def test_a_day_without_a_usable_response_stays_pending(spark, tmp_path):
+    day = dt.date(2024, 1, 1)
+    busy = made_up_responses(spark).where("response_id = 1")
+    stores = spark.createDataFrame([], "store_id string, store_name string, city string, region string")
+    products = spark.createDataFrame([], "product_id string, product_name string, category string")
+    wh = orders.OrderWarehouse(spark, str(tmp_path / "wh"), busy, stores, products, new=True)
+    with pytest.raises(orders.ExtractFailed):
+        wh.run_day(day)
+    steps = {r.step_name: r.status for r in wh.read_log().collect()}
+    assert steps["extract_orders"] == "error" and "build_analytics" not in steps
+    assert orders.pending_days(wh.read_log(), day, day, dt.date(2024, 2, 1)).count() == 1
+
+
 def test_daily_sales_order_count_sums_to_staged_count(spark, sf001):
     total = order_jobs.daily_product_sales(spark, sf001).agg(F.sum("order_count")).first()[0]
     assert total == order_jobs.staged_orders(spark, sf001).count()

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from tidewater.plans import orders, taxi
 from tidewater.streaming.jobs import (read_file_stream, stream_clean_trips, stream_stage_weather,
                                       stream_upsert_orders)
@@ -49,3 +51,14 @@ def test_weather_stream_equals_batch_staging(spark, sf001, tmp_path):
     stream = read_file_stream(spark, landing, resp.schema, max_files_per_trigger=1, recursive=True)
     out = stream_stage_weather(spark, stream, str(tmp_path / "staged"), str(tmp_path / "ckpt"))
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, weather.stage_weather(resp).collect()))
+
+
+def test_a_new_checkpoint_over_a_stored_table_loses_and_repeats_nothing(spark, sf001, tmp_path):
+    resp = read_source(spark, sf001, "order_responses")
+    table = str(tmp_path / "staged")
+    for part in (0, 1):
+        land(resp.where(F.col("response_id") % 2 == part), str(tmp_path / f"landing{part}"), 1)
+        stream = read_file_stream(spark, str(tmp_path / f"landing{part}"), resp.schema, recursive=True)
+        out = stream_upsert_orders(spark, stream, table, str(tmp_path / f"ckpt{part}"))
+    want = orders.public_staged(orders.stage_orders(orders.order_deliveries(resp)))
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, want.collect()))

@@ -18,7 +18,7 @@ from tidewater.operators.dimensional import time_dimension
 from tidewater.operators.quality import repeated_keys, rule_summary, schema_matches, split_quarantine
 from tidewater.operators.rows import first_per_key, latest_per_key, top_n_per_group
 from tidewater.plans.orders import (BUSINESS_ZONE, DAILY_SALES_COLUMNS, STAGED_ORDER_SCHEMA,
-                                    UNKNOWN_REGION, OrderWarehouse, build_daily_sales,
+                                    UNKNOWN_REGION, ExtractFailed, OrderWarehouse, build_daily_sales,
                                     dimension_members, enrich_orders, fetch_outcomes, gate_rows,
                                     load_dimensions_if_empty, order_deliveries, pending_days,
                                     public_staged, quality_rules, quarantine_rules, stage_orders)
@@ -111,7 +111,10 @@ def scheduled_order_run(spark: SparkSession, root: str, feed: str | None = None,
         feed = run_log.agg(F.min("feed")).first()[0]
     wh = _warehouse(spark, root, "scheduled-order-run", feed=feed)
     wh.stage(wh.responses)
-    day = wh.run_scheduled(run_log, start, end, business_date)
+    try:
+        day = wh.run_scheduled(run_log, start, end, business_date)
+    except ExtractFailed:  # logged; the day has no sales yet and stays pending
+        day = None
     if day is None:
         return spark.createDataFrame([], build_daily_sales(_enriched(spark, root)).schema)
     return wh.daily_sales([day])

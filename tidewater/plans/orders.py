@@ -231,6 +231,10 @@ RUN_LOG_SCHEMA = ("id bigint, run_id string, feed string, step_name string, logi
                   "started_at timestamp, finished_at timestamp")
 
 
+class ExtractFailed(RuntimeError):
+    """No response of a day is usable; nothing was staged or built for it."""
+
+
 class OrderWarehouse:
     """Tables of the order pipeline under one folder, changed only by idempotent steps.
 
@@ -292,7 +296,11 @@ class OrderWarehouse:
         return "success"
 
     def extract(self, day: dt.date) -> DataFrame:
-        """The day's recorded responses; the step fails when a page has no usable final attempt."""
+        """The day's recorded responses.
+
+        The step is logged as an error when a page has no usable final attempt.
+        When no page has one, the run stops there and the day stays pending.
+        """
         started = dt.datetime.now(dt.timezone.utc)
         day_responses = self.responses.where(F.col("logical_date") == F.lit(day))
         outcomes = fetch_outcomes(day_responses).where(F.col("final_attempt"))
@@ -300,10 +308,12 @@ class OrderWarehouse:
                                F.count_if(F.col("outcome") != "ok").alias("failed"),
                                F.coalesce(F.sum("order_rows"), F.lit(0)).alias("rows"),
                                F.coalesce(F.max("attempt_no"), F.lit(1)).alias("attempt")).first()
-        status = "success" if summary["failed"] == 0 else "error"
+        status = "success" if summary["pages"] and summary["failed"] == 0 else "error"
         self.log("extract_orders", day, status, summary["rows"],
                  f"{summary['pages']} pages, {summary['failed']} without a usable answer",
                  started, attempt=int(summary["attempt"]))
+        if summary["failed"] == summary["pages"]:
+            raise ExtractFailed(f"no usable response for {day}")
         return day_responses
 
     def stage(self, responses: DataFrame, day: dt.date | None = None) -> dict[str, int]:

@@ -106,7 +106,7 @@ def daily_rows(responses: DataFrame) -> DataFrame:
     idx = F.col("_i") + 1
     return e.select(
         "response_id", "city_id", "city_name", "country_code", "latitude", "longitude",
-        F.to_date("_t").alias("observation_date"),
+        F.col("_t").try_cast("date").alias("observation_date"),  # NULL if it is no date
         *[F.try_element_at(F.col(f"_w.daily.{src}"), idx).alias(dst) for dst, src in MEASURES.items()],
         "fetched_at")
 
@@ -144,9 +144,10 @@ def reduce_weather(candidates: DataFrame) -> DataFrame:
 def merge_weather_state(state: DataFrame, candidates: DataFrame) -> DataFrame:
     """Fold new candidates into a stored state; untouched keys pass through an anti join."""
     batch = reduce_weather(candidates)
-    keys = batch.select("city_id", "observation_date")
-    untouched = state.join(keys, ["city_id", "observation_date"], "left_anti")
-    touched = state.join(keys, ["city_id", "observation_date"], "left_semi")
+    keys = batch.select(F.col("city_id").alias("_city"), F.col("observation_date").alias("_day"))
+    same = F.col("city_id").eqNullSafe(F.col("_city")) & F.col("observation_date").eqNullSafe(F.col("_day"))
+    untouched = state.join(keys, same, "left_anti")
+    touched = state.join(keys, same, "left_semi")
     return untouched.unionByName(reduce_weather(touched.unionByName(batch)))
 
 

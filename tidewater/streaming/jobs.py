@@ -49,15 +49,16 @@ def stream_clean_trips(spark: SparkSession, source: DataFrame, sink: str, checkp
 
 
 def stream_upsert_orders(spark: SparkSession, source: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
-    """Upsert each micro-batch of API responses into the staged order table by order_id."""
+    """Upsert each micro-batch of API responses into the staged order table by order_id.
+
+    A batch that arrives again, after a failure or under a new checkpoint, changes no order.
+    """
     table = VersionedTable(spark, table_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         latest = table.latest_version()
-        if latest is not None and latest >= batch_id:
-            return
         target = table.read(latest) if latest is not None else None
-        table.commit(stage_orders(order_deliveries(batch), target), "UPSERT", version=batch_id)
+        table.commit(stage_orders(order_deliveries(batch), target), "UPSERT")
 
     q = (source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -66,17 +67,18 @@ def stream_upsert_orders(spark: SparkSession, source: DataFrame, table_path: str
 
 
 def stream_stage_weather(spark: SparkSession, source: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
-    """Flatten each micro-batch of weather responses and fold it into staged weather."""
+    """Flatten each micro-batch of weather responses and fold it into staged weather.
+
+    A batch that arrives again, after a failure or under a new checkpoint, changes no row.
+    """
     table = VersionedTable(spark, table_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         latest = table.latest_version()
-        if latest is not None and latest >= batch_id:
-            return
         candidates = weather_candidates(batch)
         state = (reduce_weather(candidates) if latest is None
                  else merge_weather_state(table.read(latest), candidates))
-        table.commit(state, "UPSERT", version=batch_id)
+        table.commit(state, "UPSERT")
 
     q = (source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
