@@ -71,11 +71,14 @@ def fit(sample: Sample, idf: np.ndarray) -> tuple[list[str], np.ndarray, np.ndar
     for lang in sorted(set(sample.label)):
         rows = np.flatnonzero(sample.label == lang)
         own = np.isin(sample.row, rows)
-        vectors = np.zeros((len(rows), BUCKETS), np.float32)
-        vectors[np.searchsorted(rows, sample.row[own]), sample.index[own]] = (
-            np.sqrt(sample.value[own]) * idf[sample.index[own]])
+        # Only trigrams that the language's texts have take room while it is clustered.
+        seen, at = np.unique(sample.index[own], return_inverse=True)
+        vectors = np.zeros((len(rows), len(seen)), np.float32)
+        vectors[np.searchsorted(rows, sample.row[own]), at] = np.sqrt(sample.value[own]) * idf[sample.index[own]]
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-        found, least = cluster(vectors, CENTROIDS)
+        near, least = cluster(vectors, CENTROIDS)
+        found = np.zeros((len(near), BUCKETS), np.float32)
+        found[:, seen] = near
         names += [str(lang)] * len(found)
         centres.append(found)
         limits.append(least)
