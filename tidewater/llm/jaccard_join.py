@@ -33,8 +33,6 @@ from tidewater.llm.storage import Tables, broadcast_below
 KEPT_WORDS, KEPT_SETS = 300_000, 100_000
 #: Sets of a neighbourhood that one task compares at most; two tiles have half of them each.
 MOST_SETS = 8000
-#: Parts that the sets of one block are dealt into before they meet.
-BLOCK_PARTS = 64
 #: Texts that common runs are counted in, and the share of them from which a run is common.
 SAMPLE, COMMON = 3000, 0.01
 #: Each size class reaches this many times as far as the one before.
@@ -115,7 +113,8 @@ def signatures(own: np.ndarray, how: Closeness, common: np.ndarray = np.zeros(0,
     the largest block that two close sets share is never among these.
     """
     found, size = [], len(own)
-    own = np.setdiff1d(own, common, assume_unique=True) if len(common) else own
+    if len(common):
+        own = own[common[np.searchsorted(common, own).clip(max=len(common) - 1)] != own]
     for c in range(size_class(size), size_class(size * 100 / how.percent) + 1):
         most = how.difference(ceil(CLASS_RATIO ** (c + 1)))
         if most == 0:
@@ -189,45 +188,45 @@ def joined(sets: list[np.ndarray], how: Closeness) -> np.ndarray:
     return np.array([top(i) for i in range(len(sets))])
 
 
-def document_sets(docs: DataFrame, how: Closeness, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` with n_shingles and set_id (128 bits; NULL for an empty set)."""
+def document_sets(spark: SparkSession, docs: DataFrame, how: Closeness, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` with n_shingles, set_id (128 bits; NULL for an empty set), node (64 of them) and blocks.
+
+    Of copies in one task, only some have the ``signatures`` of their set as blocks.
+    """
+    common = spark.sparkContext.broadcast(common_runs(docs, docs.count(), how))
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given: set[bytes | None] = {None}
         for batch in batches:
             sets = [shingles(t, how.words) for t in batch.column("text").to_pylist()]
             ids = [xxhash.xxh3_128_digest(s) if len(s) else None for s in sets]
+            nodes = [i and int.from_bytes(i[:8], "big", signed=True) for i in ids]
+            blocks = []
+            for i, own in zip(ids, sets):
+                blocks.append(None if i in given else signatures(own, how, common.value).view(np.int64))
+                given.add(i)
+            if len(given) > KEPT_SETS:
+                given = {None}
             yield pa.record_batch([*batch.select(keep).columns, pa.array([len(s) for s in sets], pa.int64()),
-                                   pa.array(ids, pa.binary())], [*keep, "n_shingles", "set_id"])
+                                   pa.array(ids, pa.binary()), pa.array(nodes, pa.int64()),
+                                   pa.array(blocks, pa.list_(pa.int64()))], [*keep, "n_shingles", "set_id", "node", "blocks"])
 
     kinds = ", ".join(f"`{c}` {dict(docs.dtypes)[c]}" for c in keep)
-    return docs.select(*keep, "text").mapInArrow(describe, f"{kinds}, n_shingles bigint, set_id binary")
+    return docs.select(*keep, "text").mapInArrow(
+        describe, f"{kinds}, n_shingles bigint, set_id binary, node bigint, blocks array<bigint>")
 
 
-def neighbourhoods(spark: SparkSession, docs: DataFrame, how: Closeness, rows: int) -> DataFrame:
-    """(node, root) of all sets that have a block in common with another; a node is 64 bits of a set_id."""
-    common = spark.sparkContext.broadcast(common_runs(docs, rows, how))
+def neighbourhoods(spark: SparkSession, tables: Tables, sets: DataFrame) -> DataFrame:
+    """(node, root) of all sets that have a block in common with another.
 
-    def give(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        given: set[int] = set()
-        for batch in batches:
-            found, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for text in batch.column("text").to_pylist():
-                own = shingles(text, how.words)
-                node = int.from_bytes(xxhash.xxh3_128_digest(own)[:8], "big", signed=True)
-                if len(own) and node not in given:
-                    given.add(node)
-                    found.append(signatures(own, how, common.value))
-                    nodes.append(np.full(len(found[-1]), node))
-            if len(given) > KEPT_SETS:
-                given.clear()
-            yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(nodes))],
-                                  ["block", "node"])
-
-    blocks = docs.select("text").mapInArrow(give, "block bigint, node bigint")
-    # Two levels of hubs: a block that very many sets have is split between tasks first.
-    local = blocks.withColumn("hub", F.expr(f"min(node) over (partition by block, pmod(node, {BLOCK_PARTS}))"))
-    hubs = local.where("node = hub").select("block", "node").select(
-        F.col("node").alias("a"), F.expr("min(node) over (partition by block)").alias("b"))
-    edges = local.select(F.col("node").alias("a"), F.col("hub").alias("b")).unionByName(hubs)
+    Nearly all blocks belong to one set. Those of several are found by an
+    aggregation, which a block that very many sets have doesn't burden; then
+    their sets are hung on the least of them.
+    """
+    blocks = sets.select("node", F.explode("blocks").alias("block"))
+    shared = tables.store(blocks.groupBy("block").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                          .where("low != high").select("block", "low"), "shared")
+    edges = blocks.join(broadcast_below(shared), "block").select(F.col("node").alias("a"), F.col("low").alias("b"))
     return components(spark, edges.where("a != b"))
 
 
@@ -240,12 +239,11 @@ def linked(spark: SparkSession, docs: DataFrame, how: Closeness, keep: list[str]
     columns are ignored.
     """
     tables = Tables(spark, "jaccard-join")
-    sets = tables.store(document_sets(docs, how, keep), "sets")
-    node = F.conv(F.substring(F.hex("set_id"), 1, 16), 16, -10).cast("long")
-    near = tables.store(neighbourhoods(spark, docs, how, sets.count()), "neighbourhoods")
+    sets = tables.store(document_sets(spark, docs, how, keep), "sets")
+    near = tables.store(neighbourhoods(spark, tables, sets), "neighbourhoods")
     sizes = near.groupBy("root").count()
-    one = (sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-           .withColumn("node", node).join(near, "node").join(sizes, "root")
+    one = (sets.where("set_id is not null").groupBy("set_id", "node").agg(F.min("doc_id").alias("doc_id"))
+           .join(near, "node").join(sizes, "root")
            .select("doc_id", "set_id", "root", F.ceil(2 * F.col("count") / MOST_SETS).alias("tiles")))
     one = tables.store(one.withColumn("tiles", F.when(F.col("tiles") <= 2, 1).otherwise(F.col("tiles"))), "members")
 
@@ -268,7 +266,7 @@ def linked(spark: SparkSession, docs: DataFrame, how: Closeness, keep: list[str]
     if one.where("tiles > 1").limit(1).count():
         found = components(spark, found.select(F.col("set_id").alias("a"), F.col("cluster").alias("b"))).select(
             F.col("node").alias("set_id"), F.col("root").alias("cluster"))
-    return sets.join(found, "set_id", "left").withColumn("cluster", F.coalesce("cluster", "set_id"))
+    return sets.select(*keep, "n_shingles", "set_id").join(found, "set_id", "left").withColumn("cluster", F.coalesce("cluster", "set_id"))
 
 
 def document_links(spark: SparkSession, root: str) -> DataFrame:
