@@ -273,6 +273,8 @@ def document_links(spark: SparkSession, root: str) -> DataFrame:
     """Every document's component of texts that share 90 % of their three-word runs, by its smallest doc_id."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     found = linked(spark, docs, Closeness(words=3, percent=90), ["doc_id"])
-    first = found.where("cluster is not null").groupBy("cluster").agg(F.min("doc_id").alias("component_id"))
-    return found.join(first, "cluster", "left").select(
+    # A document without links is its own component, so only clusters of several are looked up.
+    first = found.where("cluster is not null").groupBy("cluster").agg(
+        F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return found.join(broadcast_below(first, 500_000), "cluster", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
