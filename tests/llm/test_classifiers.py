@@ -28,6 +28,17 @@ def test_toxicity_of_held_out_rows(spark, root, labels):
     assert n[1, 1] > 0.8 * (n[1, 1] + n[1, 0]) and n[0, 1] < 0.01 * (n[0, 1] + n[0, 0])
 
 
+def test_every_telling_term_counts(spark):
+    # Made-up texts: 1,000 words, each in 30 toxic texts and in no other.
+    marks = [f"t{i:03}" for i in range(1000)]
+    toxic = [" ".join(marks[(i + 37 * k) % 1000] for k in range(30)) for i in range(1000)]
+    docs = frame(spark, toxic + [f"c{i % 50:03} c{i % 7:03}" for i in range(1000)])
+    labels = spark.createDataFrame([(i, int(i < 1000)) for i in range(2000)], "doc_id long, toxic int")
+    rated = toxicity.scored(spark, frame(spark, marks + ["other"]), docs, labels)
+    scores = {r.text: r.score for r in rated.select("record.text", rated["score"]).collect()}
+    assert min(scores[m] for m in marks) > scores["other"]
+
+
 def test_language_of_held_out_rows(spark, root):
     langs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang")
     right = language_id.document_languages(spark, root).where("held_out").join(langs, "doc_id").agg(

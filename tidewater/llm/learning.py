@@ -76,11 +76,16 @@ def collect_features(rows: DataFrame, label: str, features: Callable[[str], Feat
                   flat("index", np.int32), flat("value", np.float32))
 
 
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """doc_id and its non-NULL ``label``, each id once and none of them held out."""
+    return (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
+            .groupBy("doc_id").agg(F.max(label).alias(label)))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, features: Callable[[str], Features],
                     most: int, seed: int = 17) -> Sample:
     """Features of about ``most`` rows with a non-NULL ``label``, none of them held out."""
-    known = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
-             .groupBy("doc_id").agg(F.max(label).alias(label)))
+    known = known_labels(labels, label)
     rate = most / max(known.count(), 1)
     # At most about ``most`` small rows, so every task can hold them.
     chosen = known.where(F.rand(seed) < rate)

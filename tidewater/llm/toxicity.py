@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tidewater.llm.learning import Features, Sample, held_out, labelled_sample
+from tidewater.llm.learning import Features, Sample, held_out, known_labels, labelled_sample
+from tidewater.llm.storage import broadcast_below
 
 WORDS = re.compile(r"\w+")
 TERM_BITS = 20
-#: Labelled rows that the machine learns from, its most terms, and the length of their vectors.
-MOST_ROWS, MOST_TERMS, FACTORS = 8000, 600, 4
+#: Labelled rows that the machine learns from, and the length of its terms' vectors.
+MOST_ROWS, FACTORS = 12_000, 4
 #: Words whose terms a worker remembers.
 KEPT_WORDS = 200_000
 #: Least chi-squared statistic of a term.
@@ -33,63 +34,95 @@ LEAST_CHI2 = 12.0
 LIMIT = 0.3
 
 
-def word_terms(word: str) -> list[int]:
+@lru_cache(KEPT_WORDS)
+def word_terms(word: str) -> tuple[int, ...]:
     """Buckets of a word without its punctuation, and of its first four and six letters."""
     parts = [p for w in WORDS.findall(word) for p in (w, *[w[:n] + "_" for n in (4, 6) if len(w) > n])]
-    return [crc32(p.encode("utf-8", "replace")) >> (32 - TERM_BITS) for p in parts]
+    return tuple(crc32(p.encode("utf-8", "replace")) >> (32 - TERM_BITS) for p in parts)
 
 
-def terms(text: str) -> Features:
+def terms(text: str) -> np.ndarray:
     """Buckets of all terms of the text in order, each once."""
-    found = {b for word in set(text.lower().split()) for b in word_terms(word)}
-    return np.array(sorted(found), np.int32), np.ones(len(found))
+    return np.array(sorted({b for word in set(text.lower().split()) for b in word_terms(word)}), np.int32)
 
 
-def telling_terms(sample: Sample) -> np.ndarray:
-    """Buckets whose presence differs most between the classes, in order."""
-    toxic = sample.label == 1
-    n1, n0 = toxic.sum(), (~toxic).sum()
+def term_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each term, the labelled texts with it: ``toxic`` ones and ``clean`` ones. Term -1 is in every text."""
+    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((2, 1 + (1 << TERM_BITS)), np.int64)
+        for batch in batches:
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+                own = found[int(toxic == 1)]
+                own[terms(text or "")] += 1
+                own[-1] += 1
+        there = np.flatnonzero(found.any(0))
+        term = np.where(there < 1 << TERM_BITS, there, -1)
+        yield pa.record_batch([pa.array(x) for x in (term, found[1, there], found[0, there])], ["term", "toxic", "clean"])
+
+    rows = docs.select("doc_id", "text").join(broadcast_below(known_labels(labels, "toxic")), "doc_id")
+    counts = rows.dropDuplicates(["doc_id"]).select("text", "toxic").mapInArrow(
+        count_all, "term long, toxic long, clean long")
+    return counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def telling_terms(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Buckets whose presence differs between the classes beyond chance over all labelled texts, in order."""
+    counts = term_counts(docs, labels).where("term < 0 or toxic + clean >= 4").toArrow()
+    term, in1, in0 = (counts[c].to_numpy() for c in ("term", "toxic", "clean"))
+    n1, n0 = in1[term < 0].sum(), in0[term < 0].sum()
     if not n1 or not n0:
         return np.zeros(0, np.int32)
-    in1 = np.bincount(sample.index[toxic[sample.row]], minlength=1 << TERM_BITS)
-    both = np.bincount(sample.index, minlength=1 << TERM_BITS)
+    both = in1 + in0
     expected = both * n1 / (n1 + n0)
     spread = expected * n0 / (n1 + n0) * (1 - both / (n1 + n0)) + 1e-9
-    chi2 = np.where(both >= 4, (in1 - expected) ** 2 / spread, 0)
-    best = np.argsort(-chi2, kind="stable")[:MOST_TERMS]
-    return np.sort(best[chi2[best] >= LEAST_CHI2]).astype(np.int32)
+    return np.sort(term[(term >= 0) & ((in1 - expected) ** 2 / spread >= LEAST_CHI2)]).astype(np.int32)
+
 
+def fit(sample: Sample, size: int, steps: int = 300) -> tuple[np.ndarray, np.ndarray]:
+    """Parameters of ``size`` terms (weight, then vector) and the bias, for labels 0 and 1.
 
-def fit(sample: Sample, steps: int = 150) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Terms, their parameters (weight, then vector) and the bias, for labels 0 and 1."""
-    chosen = telling_terms(sample)
-    share = (float(sample.label.sum()) + 1) / (len(sample.label) + 2) if len(sample.label) else 0.01
+    The sample's features are places among the terms. Only terms that a text has
+    are stored and summed, so memory and time follow the texts, not their number times ``size``.
+    """
+    n = len(sample.label)
+    share = (float(sample.label.sum()) + 1) / (n + 2) if n else 0.01
     bias = np.array([np.log(share / (1 - share))])
-    theta = np.random.default_rng(5).normal(0, 0.05, (len(chosen), 1 + FACTORS)).astype(np.float32)
+    theta = np.random.default_rng(5).normal(0, 0.05, (size, 1 + FACTORS))
     theta[:, 0] = 0
-    if not len(chosen):
-        return chosen, theta, bias
-    at = np.searchsorted(chosen, sample.index).clip(max=len(chosen) - 1)
-    known = chosen[at] == sample.index
-    x = np.zeros((len(sample.label), len(chosen)), np.float32)
-    x[sample.row[known], at[known]] = 1
-    n, means, squares = len(x), [0.0, 0.0], [0.0, 0.0]
+    if not size or not n:
+        return theta, bias
+    row, index = sample.row.astype(np.int64), sample.index.astype(np.int64)
+    by_text = lambda x: np.stack([np.bincount(row, c[index], n) for c in np.ascontiguousarray(x.T)], 1)
+    by_term = lambda x: np.stack([np.bincount(index, c[row], size) for c in np.ascontiguousarray(x.T)], 1)
+    means, squares = [0.0, 0.0], [0.0, 0.0]
     for step in range(1, steps + 1):
-        sums = x @ theta[:, 1:]
-        error = 1 / (1 + np.exp(-np.clip(score(bias, x @ theta[:, 0], sums, x @ (theta[:, 1:] ** 2)), -30, 30)))
-        error = (error - sample.label).astype(np.float32)
-        pairs = x.T @ (error[:, None] * sums) - (x.T @ error)[:, None] * theta[:, 1:]
-        slopes = [np.array([error.mean()]), np.hstack([(x.T @ error)[:, None], pairs]) / n + 1e-4 * theta]
+        own = by_text(np.hstack([theta, (theta[:, 1:] ** 2).sum(1, keepdims=True)]))
+        sums = own[:, 1:-1]
+        error = 1 / (1 + np.exp(-np.clip(score(bias, own[:, 0], sums, own[:, -1]), -30, 30))) - sample.label
+        slope = by_term(np.hstack([error[:, None], error[:, None] * sums]))
+        slope[:, 1:] -= slope[:, :1] * theta[:, 1:]
+        slopes = [np.array([error.mean()]), slope / n + 1e-4 * theta]
         for i, (slope, target) in enumerate(zip(slopes, (bias, theta))):  # Adam's steps
             means[i] = 0.9 * means[i] + 0.1 * slope
             squares[i] = 0.99 * squares[i] + 0.01 * slope**2
-            target -= (0.05 * means[i] / (1 - 0.9**step) / (np.sqrt(squares[i] / (1 - 0.99**step)) + 1e-8)).astype(target.dtype)
-    return chosen, theta, bias
+            target -= 0.05 * means[i] / (1 - 0.9**step) / (np.sqrt(squares[i] / (1 - 0.99**step)) + 1e-8)
+    return theta, bias
+
+
+def learned(train: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The telling terms, their parameters and the bias."""
+    chosen = telling_terms(train, labels)
+
+    def places(text: str) -> Features:
+        found = np.flatnonzero(np.isin(chosen, terms(text), assume_unique=True))
+        return found, np.ones(len(found))
+
+    return chosen, *fit(labelled_sample(train, labels, "toxic", places, MOST_ROWS), len(chosen))
 
 
 def score(bias, linear, sums, squares):
-    """The machine's value from the present terms' summed weights, vectors and squared vectors."""
-    return bias[0] + linear + 0.5 * (sums**2 - squares).sum(-1)
+    """The machine's value from the present terms' summed weights, vectors and squared lengths of vectors."""
+    return bias[0] + linear + 0.5 * ((sums**2).sum(-1) - squares)
 
 
 def scored(spark: SparkSession, docs: DataFrame, train: DataFrame, labels: DataFrame) -> DataFrame:
@@ -101,7 +134,7 @@ def scored(spark: SparkSession, docs: DataFrame, train: DataFrame, labels: DataF
     gives no rows; without labels of both kinds all scores are low. ``record``
     holds all columns of ``docs``, so none can clash.
     """
-    model = spark.sparkContext.broadcast(fit(labelled_sample(train, labels, "toxic", terms, MOST_ROWS)))
+    model = spark.sparkContext.broadcast(learned(train, labels))
 
     def rate_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen, theta, bias = model.value
@@ -113,7 +146,7 @@ def scored(spark: SparkSession, docs: DataFrame, train: DataFrame, labels: DataF
 
         def rate(text: str) -> float:
             own = theta[list({i for word in set(text.lower().split()) for i in places(word)})]
-            value = score(bias, own[:, 0].sum(), own[:, 1:].sum(0), (own[:, 1:] ** 2).sum(0))
+            value = score(bias, own[:, 0].sum(), own[:, 1:].sum(0), (own[:, 1:] ** 2).sum())
             return float(1 / (1 + np.exp(-np.clip(value, -30, 30))))
 
         for batch in batches:
