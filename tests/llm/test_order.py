@@ -4,6 +4,7 @@ import os
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -48,16 +49,14 @@ def test_shards_hold_every_row_once(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == len(got)
 
 
-def test_fair_periods_stay_within_one_block():
-    slots = mixing.shares([5, 3, 1, 1, 0.01])
-    assert sum(slots) == mixing.PERIOD and min(slots) >= 1
-    done = [0] * len(slots)
-    times = mixing.fair_period(slots)
-    turn = {t: s for s, own in enumerate(times) for t in own}
-    assert len(turn) == mixing.PERIOD
-    for now in range(mixing.PERIOD):
-        done[turn[now]] += 1
-        assert all(abs(n - share * (now + 1) / mixing.PERIOD) < 1 for n, share in zip(done, slots))
+@pytest.mark.parametrize("weights", [[5, 3, 1, 1, 0.01], [0.9, 0.1], [0.5] + [0.5 / 19] * 19, [1 + i % 7 for i in range(150)]])
+def test_turns_stay_within_one_block_of_the_weights(weights):
+    share = np.array(weights) / sum(weights)
+    blocks = [int(x) + 2 for x in share * 20_000]
+    found = mixing.turns(blocks, weights)
+    assert np.bincount(found).tolist() == blocks
+    for s, x in enumerate(share):
+        assert np.abs(np.cumsum(found[:20_000] == s) - x * np.arange(1, 20_001)).max() < 1
 
 
 def test_mixture_keeps_weights_and_rows(spark):
