@@ -59,6 +59,16 @@ def test_turns_stay_within_one_block_of_the_weights(weights):
         assert np.abs(np.cumsum(found[:20_000] == s) - x * np.arange(1, 20_001)).max() < 1
 
 
+def test_many_sources_keep_their_weights(spark):
+    docs = spark.createDataFrame([(i, f"s{i % 100}") for i in range(3000)], "doc_id long, source string")
+    weights = {f"s{i}": 1.0 + (i >= 90) for i in range(100)}
+    got = mixing.mixed(spark, docs, ["doc_id"], weights, block_rows=1).orderBy("slot").collect()
+    assert [r.slot for r in got] == list(range(3000))
+    for n in (110, 550, 1100):
+        seen = Counter(r.record.source for r in got[:n])
+        assert all(seen[s] == w * n / 110 for s, w in weights.items())
+
+
 def test_mixture_keeps_weights_and_rows(spark):
     docs = frame(spark, [sentence(i, 3) for i in range(600)] + [None])
     weights = {"src0": 2.0, "src1": 1.0, "src2": 1.0, None: 1.0}
