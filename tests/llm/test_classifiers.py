@@ -91,3 +91,14 @@ def test_urls(spark):
     assert [got[i].verdict for i in range(12)] == ["allow", "block", "allow", "block", "allow", "block", *["allow"] * 5, "block"]
     assert (got[0].host, got[0].path) == ("www.example.com", "/en/1") and (got[9].host, got[9].path) == ("", "")
     assert url_reputation.judged_urls(pages.where("false"), labels, url_reputation.RULES).count() == 0
+
+
+def test_unlabelled_hosts_take_their_domains_reputation(spark):
+    # Made-up outcomes: all pages of one domain's three known hosts are poor, those of 30 other domains are good.
+    urls = [f"http://h{i % 3}.{'bad' if i < 60 else f'good{i % 30}'}.org/{i}" for i in range(360)]
+    urls += ["http://new.bad.org/x", "http://new.good1.org/x", "http://new.other.org/x"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(i, int(i >= 60)) for i in range(360)], "doc_id long, quality int")
+    got = {r.page_id: r for r in url_reputation.judged_urls(pages, labels, url_reputation.RULES).collect()}
+    assert [got[i].verdict for i in (360, 361, 362)] == ["block", "allow", "allow"]
+    assert got[360].poor_share > 0.9 > 0.5 > got[362].poor_share > got[361].poor_share

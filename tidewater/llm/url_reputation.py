@@ -40,31 +40,37 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def reputations(outcomes: DataFrame) -> DataFrame:
-    """host, pages, share (estimated share of poor pages) and least (its lower bound), from rows (host, poor 0 or 1)."""
+    """host, pages, share (estimated share of poor pages) and least (its lower bound), from rows (host, poor 0, 1 or NULL).
+
+    A host without a known outcome has the share of its domain, or of what stands above that, and no surer bound.
+    """
     labels = F.split("host", r"\.")
     last = lambda n: F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), ".")
     two = last(2).isin(*TWO_LABEL_SUFFIXES)
     # One row a host; stored, as every level reads it again.
-    counts = outcomes.groupBy("host").agg(F.count("poor").alias("n0"), F.sum("poor").alias("k0"))
+    counts = outcomes.groupBy("host").agg(F.count("poor").alias("n0"), F.coalesce(F.sum("poor"), F.lit(0)).alias("k0"))
     hosts = Tables(outcomes.sparkSession, "reputation").store(counts, "hosts").select(
         "*", F.when(two, last(3)).otherwise(last(2)).alias("domain"), F.when(two, last(2)).otherwise(last(1)).alias("suffix"))
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n0").alias("n1"), F.sum("k0").alias("k1"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n1").alias("n2"), F.sum("k1").alias("k2"))
     n, k = suffixes.agg(F.sum("n2"), F.sum("k2")).first()
-    found = suffixes.withColumn("share3", F.lit(((k or 0) + 1) / ((n or 0) + 2)))
+    share = ((k or 0) + 1) / ((n or 0) + 2)
+    found = suffixes.select("*", F.lit(share).alias("share3"), F.lit(share * (1 - share) / ((n or 0) + 3)).alias("spread3"))
     for level, below in ((2, domains), (1, hosts), (0, None)):
         n, k, above = F.col(f"n{level}"), F.col(f"k{level}"), F.col(f"share{level + 1}")
         excess = F.sum(n * F.pow(k / n - above, 2) / (above * (1 - above)) - 1) / F.sum(n - 1)
         alike = found.where(n > 0).agg(excess).first()[0] or 0.0
         alike = min(max(alike, 1e-3), 0.99)
         strength = (1 - alike) / alike
-        found = found.withColumn(f"share{level}", (k + strength * above) / (n + strength))
+        share, weight = (k + strength * above) / (n + strength), strength / (n + strength)
+        # The variance of the estimate, with that of the level above as far as it takes part.
+        found = found.withColumn(f"share{level}", share).withColumn(
+            f"spread{level}", share * (1 - share) / (n + strength + 1) + weight**2 * F.col(f"spread{level + 1}"))
         if below is not None:
             keys = ["suffix"] if level == 2 else ["domain", "suffix"]
-            found = below.join(found.select(*keys, f"share{level}"), keys)
-    spread = F.sqrt(F.col("share0") * (1 - F.col("share0")) / (F.col("n0") + strength + 1))
+            found = below.join(found.select(*keys, f"share{level}", f"spread{level}"), keys)
     return found.select("host", F.col("n0").alias("pages"), F.col("share0").alias("share"),
-                        (F.col("share0") - CERTAIN * spread).alias("least"))
+                        (F.col("share0") - CERTAIN * F.sqrt("spread0")).alias("least"))
 
 
 def judged_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -73,8 +79,8 @@ def judged_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str]) -> D
     ``pages`` has page_id and url, ``labels`` doc_id and quality, where the last
     number in a page's path names its document; other columns are ignored. A url
     that is NULL, empty or without ``://`` has an empty host and path, and is
-    allowed, like a host without any labelled page. Repeated rows are judged
-    alike; an empty table gives no rows.
+    allowed. A host without any labelled page is judged by its domain. Repeated
+    rows are judged alike; an empty table gives no rows.
     """
     host, path = host_and_path(F.col("url"))
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -82,7 +88,9 @@ def judged_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str]) -> D
     poor = labels.where("doc_id is not null").groupBy("doc_id").agg((1 - F.min("quality")).alias("poor"))
     outcomes = (split.where("host != ''").select("host", number.alias("doc_id")).join(poor, "doc_id")
                 .where("poor is not null"))
-    known = reputations(outcomes)
+    # Every host counts, also one without outcomes.
+    hosts = split.where("host != ''").select("host", F.lit(None).cast("int").alias("poor"))
+    known = reputations(outcomes.select("host", "poor").unionByName(hosts))
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     ruled = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")]
     return split.join(broadcast_below(known, 500_000), "host", "left").withColumn("rule", rule).select(
