@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD, frame
 from tidewater.llm import language_id, quality, toxicity, url_reputation
-from tidewater.llm.learning import held_out
+from tidewater.llm.learning import BUCKETS, held_out
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +52,12 @@ def test_quality_keeps_good_rows(spark, root, labels):
     assert shares[1] > 0.98 and shares[0] < 0.1
 
 
+def test_quality_reads_word_pairs():
+    pairs = lambda text: {int(i) for i in quality.features(text)[0] if i >= 2 * BUCKETS}
+    assert len(pairs("one two three")) == 2 and len(pairs("one two three") & pairs("zero one two")) == 1
+    assert not pairs("one two") & pairs("two one") and not pairs("one") and not pairs("")
+
+
 def test_quality_counts_equal_plain_ones(spark, labels):
     texts = [*ODD, "a b c a b c a b c # $", "x y\nx y\n\n \nx y\nz", "\n".join(["w v u t"] * 5)]
     rows = {r.doc_id: r for r in quality.judged(spark, frame(spark, texts), labels).collect()}

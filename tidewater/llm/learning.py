@@ -36,9 +36,12 @@ def char_ngrams(text: str, n: int) -> Features:
     return np.unique(((grams * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(np.uint16), return_counts=True)
 
 
-def word_buckets(words: list[bytes]) -> Features:
-    """Buckets of the words in order, and how often each occurs."""
-    return np.unique(np.fromiter((crc32(w) & 0xFFFF for w in words), np.uint16, len(words)), return_counts=True)
+def word_buckets(words: list[bytes]) -> tuple[Features, Features]:
+    """Buckets of the words in order, and how often each occurs; the same for pairs of neighbours."""
+    codes = np.fromiter(map(crc32, words), np.uint32, len(words))
+    pairs = (codes[:-1] * np.uint32(0x01000193) + codes[1:]) * np.uint32(0x9E3779B1) >> np.uint32(16)
+    return (np.unique(codes.astype(np.uint16), return_counts=True),
+            np.unique(pairs.astype(np.uint16), return_counts=True))
 
 
 def unit(values: np.ndarray) -> np.ndarray:

@@ -25,11 +25,12 @@ LEAST_GOOD = 0.4
 
 
 def features(text: str, words: list[bytes] | None = None) -> Features:
-    """Character 4-grams and words, each set damped and scaled to length one."""
+    """Character 4-grams, words and word pairs, each set damped and scaled to length one."""
     chars, n_chars = char_ngrams(text, 4)
-    words, n_words = word_buckets(text.encode("utf-8", "replace").split() if words is None else words)
-    return (np.concatenate([chars.astype(np.int32), words.astype(np.int32) + BUCKETS]),
-            np.concatenate([unit(np.sqrt(n_chars)), unit(np.sqrt(n_words))]))
+    (words, n_words), (pairs, n_pairs) = word_buckets(
+        text.encode("utf-8", "replace").split() if words is None else words)
+    return (np.concatenate([chars.astype(np.int32), words.astype(np.int32) + BUCKETS, pairs.astype(np.int32) + 2 * BUCKETS]),
+            np.concatenate([unit(np.sqrt(n_chars)), unit(np.sqrt(n_words)), unit(np.sqrt(n_pairs))]))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -89,7 +90,7 @@ def judged(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame
     fixed rules alone decide.
     """
     model = spark.sparkContext.broadcast(fit(labelled_sample(docs, labels, "quality", features, MOST_ROWS),
-                                             2 * BUCKETS))
+                                             3 * BUCKETS))
 
     def judge(text: str) -> tuple:
         words = text.encode("utf-8", "replace").split()
