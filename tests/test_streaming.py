@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.plans import orders, taxi
@@ -5,6 +6,7 @@ from tidewater.streaming.jobs import (read_file_stream, stream_clean_trips, stre
                                       stream_upsert_orders)
 from tidewater.plans import weather
 from tidewater.sources.tables import read_source
+from tidewater.streaming import queries
 
 
 def land(df, folder, parts):
@@ -62,3 +64,19 @@ def test_a_new_checkpoint_over_a_stored_table_loses_and_repeats_nothing(spark, s
         out = stream_upsert_orders(spark, stream, table, str(tmp_path / f"ckpt{part}"))
     want = orders.public_staged(orders.stage_orders(orders.order_deliveries(resp)))
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, want.collect()))
+
+
+@pytest.mark.parametrize("files", [0, 3])
+@pytest.mark.parametrize("job, name, batch", [
+    (queries.taxi_stream_clean, "taxi_trips", lambda rows: taxi.to_silver(rows)),
+    (queries.order_stream_upsert, "order_responses",
+     lambda rows: orders.public_staged(orders.stage_orders(orders.order_deliveries(rows)))),
+    (queries.weather_stream_daily, "weather_responses", lambda rows: weather.stage_weather(rows).select(
+        "city_id", "observation_date", "temp_max_c", "temp_min_c", "precipitation_mm", "wind_speed_max_kmh", "loaded_at")),
+])
+def test_streams_read_a_table_of_one_file_and_of_many(spark, sf001, tmp_path, job, name, batch, files):
+    rows, root = read_source(spark, sf001, name), sf001
+    if files:
+        root = str(tmp_path)
+        rows.repartition(files).write.parquet(f"{root}/{name}.parquet")
+    assert sorted(map(repr, job(spark, root).collect())) == sorted(map(repr, batch(rows).collect()))

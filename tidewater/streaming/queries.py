@@ -14,29 +14,34 @@ from tidewater.sources.tables import read_source
 from tidewater.streaming.jobs import stream_clean_trips, stream_stage_weather, stream_upsert_orders
 
 
-def _table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Source table ``name`` as a file stream.
+
+    The path is a pattern that matches the table alone: a stream over a plain path takes
+    that path as the base of its partitions, which a single file can't be.
+    """
     schema = read_source(spark, root, name).schema
-    return spark.readStream.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spark.readStream.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
 def taxi_stream_clean(spark: SparkSession, root: str) -> DataFrame:
     """Trips consumed as a file stream, cleaned to silver and appended to a file sink."""
     out = work_dir(spark, "taxi-stream")
-    return stream_clean_trips(spark, _table_stream(spark, root, "taxi_trips"), f"{out}/silver",
+    return stream_clean_trips(spark, table_stream(spark, root, "taxi_trips"), f"{out}/silver",
                               f"{out}/checkpoint")
 
 
 def order_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """API responses consumed as a stream and upserted per micro-batch into staged orders."""
     out = work_dir(spark, "order-stream")
-    return stream_upsert_orders(spark, _table_stream(spark, root, "order_responses"), f"{out}/staged",
+    return stream_upsert_orders(spark, table_stream(spark, root, "order_responses"), f"{out}/staged",
                                 f"{out}/checkpoint")
 
 
 def weather_stream_daily(spark: SparkSession, root: str) -> DataFrame:
     """Weather responses consumed as a stream and folded per micro-batch into staged weather."""
     out = work_dir(spark, "weather-stream")
-    staged = stream_stage_weather(spark, _table_stream(spark, root, "weather_responses"), f"{out}/staged",
+    staged = stream_stage_weather(spark, table_stream(spark, root, "weather_responses"), f"{out}/staged",
                                   f"{out}/checkpoint")
     return staged.select("city_id", "observation_date", "temp_max_c", "temp_min_c", "precipitation_mm",
                          "wind_speed_max_kmh", "loaded_at")
