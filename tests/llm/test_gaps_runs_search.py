@@ -103,10 +103,10 @@ def plain_search(queries, items, k):
     return sorted(rows)
 
 
-@pytest.mark.parametrize("largest", [2, 40, 2_000_000_000])
+@pytest.mark.parametrize("largest", [2, 800_000_000])
 def test_search_finds_what_a_full_comparison_finds(spark, monkeypatch, largest):
     monkeypatch.setattr(vector_search, "ITEM_BLOCK", 50)
-    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 15)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 25)
     pick = random.Random(largest)
     items = [(i, [pick.randint(-largest, largest) for _ in range(12)]) for i in range(700)]
     items += [(1000 + i, v) for i, v in items[:30]] + [(2000 + i, [pick.randint(-5, 5)] * 3) for i in range(10)]

@@ -35,7 +35,7 @@ class Best:
         self.k = k
         self.ids: list[np.ndarray] = [np.zeros(0, np.int64)] * queries
         self.scores: list[np.ndarray] = [np.zeros(0, np.int64)] * queries
-        self.threshold = np.full(queries, -np.inf)
+        self.threshold = np.full(queries, np.iinfo(np.int64).min)
 
     def add(self, query: int, ids: np.ndarray, scores: np.ndarray) -> None:
         ids, scores = np.append(self.ids[query], ids), np.append(self.scores[query], scores)
