@@ -30,7 +30,7 @@ from tidewater.llm.components import components
 from tidewater.llm.storage import Tables, broadcast_below
 
 #: Words whose hashes a worker remembers, and sets that it knows it has given out.
-KEPT_WORDS, KEPT_SETS = 300_000, 100_000
+KEPT_WORDS, KEPT_SETS = 30_000, 100_000
 #: Sets of a neighbourhood that one task compares at most; two tiles have half of them each.
 MOST_SETS = 8000
 #: Texts that common runs are counted in, and the share of them from which a run is common.
@@ -197,7 +197,8 @@ def document_sets(spark: SparkSession, docs: DataFrame, how: Closeness, keep: li
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given: set[bytes | None] = {None}
-        for batch in batches:
+        # A few texts at a time, as their sets and blocks take several times their room.
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, len(b), 500)):
             sets = [shingles(t, how.words) for t in batch.column("text").to_pylist()]
             ids = [xxhash.xxh3_128_digest(s) if len(s) else None for s in sets]
             nodes = [i and int.from_bytes(i[:8], "big", signed=True) for i in ids]

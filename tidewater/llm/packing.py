@@ -25,7 +25,7 @@ from tidewater.llm.storage import Tables, broadcast_below
 #: How the byte-level vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words of which a worker keeps the ids, twice over.
-KEPT_WORDS = 250_000
+KEPT_WORDS = 40_000
 
 
 class NotAlone(Exception):

@@ -26,8 +26,8 @@ WORDS = re.compile(r"\w+")
 TERM_BITS = 20
 #: Labelled rows that the machine learns from, and the length of its terms' vectors.
 MOST_ROWS, FACTORS = 12_000, 4
-#: Words whose terms a worker remembers.
-KEPT_WORDS = 200_000
+#: Words whose terms a worker remembers; it outlives the stage, so these take a few megabytes at most.
+KEPT_WORDS = 60_000
 #: Least chi-squared statistic of a term.
 LEAST_CHI2 = 12.0
 #: Scores from here on are toxic.
