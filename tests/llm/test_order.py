@@ -13,14 +13,15 @@ from tidewater.llm import mixing, packing, sharding
 
 
 def test_packed_ids_are_the_tokenizers_and_leave_no_gap(spark, tmp_path):
-    docs = stored(spark, tmp_path / "d", frame(spark, ODD).repartition(3))
+    texts = ODD + ["a <|endoftext|> b<|endoftext|>", "<|endoftext|>", "x<|endoftext|>  y z\n<|endoftext|>é"]
+    docs = stored(spark, tmp_path / "d", frame(spark, texts).repartition(3))
     pieces = packing.pack(spark, docs, length=64).collect()
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p.doc_id].append(p)
         by_sequence[p.sequence_id].append(p)
-    for i, text in enumerate(ODD):
+    for i, text in enumerate(texts):
         own = sorted(by_doc[i], key=lambda p: p.start)
         ids = b"".join(bytes(p.token_ids) for p in own)
         expected = whole.encode(text or "", add_special_tokens=False).ids + [0]

@@ -15,7 +15,7 @@ import os
 import sys
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -24,6 +24,8 @@ from tidewater.llm.storage import Tables, broadcast_below
 
 #: How the byte-level vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's one added token. It is found in texts too; its id follows those of the ranks.
+END_OF_TEXT = "<|endoftext|>"
 #: Words of which a worker keeps the ids, twice over.
 KEPT_WORDS = 40_000
 
@@ -45,11 +47,12 @@ class ByteTokenizer(dict):
         super().__init__()
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
         self._older: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        ids = array("I", self._encoding.encode_ordinary(text))
+        encode = partial(self._encoding.encode, allowed_special="all") if END_OF_TEXT in text else self._encoding.encode_ordinary
+        ids = array("I", encode(text))
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()
