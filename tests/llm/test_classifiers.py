@@ -108,3 +108,10 @@ def test_unlabelled_hosts_take_their_domains_reputation(spark):
     got = {r.page_id: r for r in url_reputation.judged_urls(pages, labels, url_reputation.RULES).collect()}
     assert [got[i].verdict for i in (360, 361, 362)] == ["block", "allow", "allow"]
     assert got[360].poor_share > 0.9 > 0.5 > got[362].poor_share > got[361].poor_share
+
+
+def test_hosts_with_one_labelled_page_each(spark):
+    pages = spark.createDataFrame([(i, f"http://h{i}.org/{i}") for i in range(5)], "page_id long, url string")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(5)], "doc_id long, quality int, toxic int")
+    got = url_reputation.judged_urls(pages, labels, url_reputation.RULES).collect()
+    assert len(got) == 5 and all(0 < r.poor_share < 1 for r in got)

@@ -58,7 +58,8 @@ def reputations(outcomes: DataFrame) -> DataFrame:
     found = suffixes.select("*", F.lit(share).alias("share3"), F.lit(share * (1 - share) / ((n or 0) + 3)).alias("spread3"))
     for level, below in ((2, domains), (1, hosts), (0, None)):
         n, k, above = F.col(f"n{level}"), F.col(f"k{level}"), F.col(f"share{level + 1}")
-        excess = F.sum(n * F.pow(k / n - above, 2) / (above * (1 - above)) - 1) / F.sum(n - 1)
+        # NULL where no member has more than one outcome, as nothing then tells members apart.
+        excess = F.try_divide(F.sum(n * F.pow(k / n - above, 2) / (above * (1 - above)) - 1), F.sum(n - 1))
         alike = found.where(n > 0).agg(excess).first()[0] or 0.0
         alike = min(max(alike, 1e-3), 0.99)
         strength = (1 - alike) / alike
