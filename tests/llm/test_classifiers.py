@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD, frame
+from tests.llm.corpora import ODD, frame, stored
 from tidewater.llm import language_id, quality, toxicity, url_reputation
 from tidewater.llm.learning import BUCKETS, held_out
 
@@ -46,12 +46,19 @@ def test_language_of_held_out_rows(spark, root):
     assert right > 0.98
 
 
-def test_quality_keeps_good_rows(spark, root, labels):
-    got = quality.document_quality(spark, root).where(~held_out() & ~F.col("base_failed")).join(labels, "doc_id")
+def test_quality_of_held_out_rows(spark, root, labels):
+    got = quality.document_quality(spark, root).where(held_out() & ~F.col("base_failed")).join(labels, "doc_id")
     shares = {r.quality: r.kept for r in got.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
     assert shares[1] > 0.98 and shares[0] < 0.1
 
 
+def test_quality_does_not_depend_on_how_rows_are_stored(spark, root, labels, tmp_path):
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    moved = stored(spark, tmp_path / "d", docs.repartition(7, F.hash("text")))
+    one, other = (dict(quality.judged(spark, d, labels).select("doc_id", "good").collect()) for d in (docs, moved))
+    assert one == other
+
+
 def test_quality_reads_word_pairs():
     pairs = lambda text: {int(i) for i in quality.features(text)[0] if i >= 2 * BUCKETS}
     assert len(pairs("one two three")) == 2 and len(pairs("one two three") & pairs("zero one two")) == 1

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidewater.llm.learning import BUCKETS, Features, Sample, char_ngrams, collect_features, held_out, unit
+from tidewater.llm.learning import BUCKETS, Features, Sample, char_ngrams, collect_features, drawn, held_out, unit
 
 UNKNOWN = "und"
 OTHERS = re.compile(r"[\W\d_]+")
@@ -99,7 +99,7 @@ def identified(spark: SparkSession, docs: DataFrame) -> DataFrame:
     seen = document_frequencies(known)
     idf = np.log((1 + sum(sizes.values())) / (1 + seen)).astype(np.float32) + 0.1
     rates = spark.createDataFrame([(k, MOST_ROWS / n) for k, n in sizes.items()], "lang string, rate double")
-    chosen = known.join(F.broadcast(rates), "lang").where(F.rand(11) < F.col("rate"))
+    chosen = known.join(F.broadcast(rates), "lang").where(drawn(F.col("rate"), 11))
     sample = collect_features(chosen, "lang", trigrams)
     model = spark.sparkContext.broadcast((*fit(sample, idf), idf))
 

@@ -25,6 +25,11 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
+def drawn(rate: float | Column, seed: int) -> Column:
+    """True for a share ``rate`` of the rows, by a hash of doc_id: the same rows however a table is stored."""
+    return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) < rate * F.lit(float(1 << 30))
+
+
 def char_ngrams(text: str, n: int) -> Features:
     """Buckets of the text's byte ``n``-grams in order, and how often each occurs."""
     raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8).astype(np.uint32)
@@ -59,7 +64,7 @@ class Sample:
 
 
 def collect_features(rows: DataFrame, label: str, features: Callable[[str], Features]) -> Sample:
-    """Features of the texts in ``rows``, which must be few enough for the driver; a repeated doc_id counts once."""
+    """Features of the texts in ``rows``, which must be few enough for the driver, by doc_id; a repeated one counts once."""
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [features(text or "") for text in batch.column("text").to_pylist()]
@@ -71,7 +76,7 @@ def collect_features(rows: DataFrame, label: str, features: Callable[[str], Feat
     kinds = dict(rows.dtypes)
     got = rows.select("doc_id", label, "text").mapInArrow(
         extract, f"doc_id {kinds['doc_id']}, {label} {kinds[label]}, index array<int>, value array<float>")
-    got = got.dropDuplicates(["doc_id"]).toArrow().combine_chunks()
+    got = got.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id").combine_chunks()
     sizes = np.array([len(x) for x in got["index"]], np.int64)
     flat = lambda name, kind: (np.concatenate([c.flatten().to_numpy() for c in got[name].chunks])
                                if len(got) else np.zeros(0, kind))
@@ -91,5 +96,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, features: Ca
     known = known_labels(labels, label)
     rate = most / max(known.count(), 1)
     # At most about ``most`` small rows, so every task can hold them.
-    chosen = known.where(F.rand(seed) < rate)
+    chosen = known.where(drawn(rate, seed))
     return collect_features(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), label, features)
