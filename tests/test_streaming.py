@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import as_multiset, duckdb_rows, spark_rows
 from tidewater.plans import orders, taxi
-from tidewater.streaming.jobs import (read_file_stream, stream_clean_trips, stream_stage_weather,
+from tidewater.streaming.jobs import (read_file_stream, stream_clean_trips, stream_hourly_trips, stream_stage_weather,
                                       stream_upsert_orders)
 from tidewater.plans import weather
 from tidewater.sources.tables import read_source
@@ -80,3 +81,19 @@ def test_streams_read_a_table_of_one_file_and_of_many(spark, sf001, tmp_path, jo
         root = str(tmp_path)
         rows.repartition(files).write.parquet(f"{root}/{name}.parquet")
     assert sorted(map(repr, job(spark, root).collect())) == sorted(map(repr, batch(rows).collect()))
+
+
+def test_hourly_trips_count_each_trip_once_across_batches_and_restarts(spark, sf001, tmp_path):
+    src = taxi.trips(spark, sf001)
+    landing = str(tmp_path / "landing")
+
+    def run():
+        stream = read_file_stream(spark, landing, src.schema, max_files_per_trigger=1, recursive=True)
+        return stream_hourly_trips(spark, stream, str(tmp_path / "hours"), str(tmp_path / "ckpt"))
+
+    # Later months first, then earlier ones together with trips that were delivered before.
+    land(src.where("month(tpepPickupDateTime) > 6"), f"{landing}/a", 2)
+    run()
+    land(src.where("month(tpepPickupDateTime) <= 6 or trip_id % 3 = 0"), f"{landing}/b", 2)
+    run()
+    assert as_multiset(spark_rows(run())) == as_multiset(duckdb_rows(sf001, queries.TRIP_STREAM_HOURLY_SQL, ["taxi_trips"]))

@@ -7,9 +7,10 @@ from pyspark.sql.types import DecimalType
 
 ColumnOrName = Column | str
 
-# Precision used when a double measure is read as an exact decimal. Sums widen
-# by ten digits and means by four, so 24 digits with 8 places keeps both exact.
-EXACT = DecimalType(24, 8)
+# Precision used when a double measure is read as an exact decimal: a double has up to 17
+# significant digits, so 17 places keep every amount from 1 up. Sums and means of such
+# decimals keep these places, and 17 digits before the point.
+EXACT = DecimalType(34, 17)
 
 
 def _col(c: ColumnOrName) -> Column:

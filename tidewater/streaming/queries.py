@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.session import work_dir
 from tidewater.sources.tables import read_source
-from tidewater.streaming.jobs import stream_clean_trips, stream_stage_weather, stream_upsert_orders
+from tidewater.streaming.jobs import stream_clean_trips, stream_hourly_trips, stream_stage_weather, stream_upsert_orders
 
 
 def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -45,3 +45,21 @@ def weather_stream_daily(spark: SparkSession, root: str) -> DataFrame:
                                   f"{out}/checkpoint")
     return staged.select("city_id", "observation_date", "temp_max_c", "temp_min_c", "precipitation_mm",
                          "wind_speed_max_kmh", "loaded_at")
+
+
+def trip_stream_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Trips consumed as a stream and counted per pickup hour and zip, however often each is delivered."""
+    out = work_dir(spark, "trip-stream-hourly")
+    return stream_hourly_trips(spark, table_stream(spark, root, "taxi_trips"), f"{out}/hours", f"{out}/checkpoint")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TRIP_STREAM_HOURLY_SQL = """
+SELECT CAST(date_trunc('hour', tpepPickupDateTime) AS TIMESTAMP) AS hour_start, pickupZip AS pickup_zip,
+       count(*) AS trip_count,
+       CAST(round(sum(CAST(CAST(totalAmount AS VARCHAR) AS DECIMAL(38, 17))), 2) AS DECIMAL(22, 2)) AS revenue
+FROM (SELECT DISTINCT ON (trip_id) * FROM taxi_trips)
+WHERE fareAmount > 0 AND tripDistance > 0 AND tpepDropoffDateTime > tpepPickupDateTime
+GROUP BY 1, 2
+"""
