@@ -9,29 +9,25 @@ per effective date, which bounds the per-customer window that detects changes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-
-from tidewater.operators.dimensional import bind_versions, history_versions
-from tidewater.operators.keys import dense_keys
-from tidewater.operators.rows import latest_per_key
-from tidewater.sources.tables import read_source
-
-TRACKED = ["first_name", "last_name", "segment", "city"]
+import datetime as dt
 
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-def clean_updates(updates: DataFrame) -> DataFrame:
-    """One update per customer and effective date, attributes trimmed."""
-    trimmed = updates.dropDuplicates(["update_id"]).select(
-        "update_id", "customer_id", "effective_date", "received_at",
-        *[F.trim(F.col(c)).alias(c) for c in TRACKED])
-    return latest_per_key(trimmed, ["customer_id", "effective_date"], ["received_at", "update_id"])
+from tidewater.operators.dimensional import bind_versions
+from tidewater.plans.customer_history import TRACKED, VERSION, CustomerHistory, clean_updates, versions_of
+from tidewater.session import work_dir
+from tidewater.sources.tables import read_source
 
+# Updates received from this instant on are merged into the history stored before it.
+DEFAULT_SINCE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 def customer_versions(updates: DataFrame) -> DataFrame:
     """Type 2 versions: valid_from, valid_to (inclusive, open at 9999-12-31), is_current."""
-    v = history_versions(clean_updates(updates), "customer_id", "effective_date", TRACKED)
-    return v.select("customer_id", *TRACKED, "valid_from", "valid_to",
-                    (F.col("valid_to") == F.lit("9999-12-31").cast("date")).alias("is_current"))
+    return versions_of(clean_updates(updates)).withColumn("is_current", is_open())
+
+
+def is_open() -> Column:
+    return F.col("valid_to") == F.lit("9999-12-31").cast("date")
 
 
 def _updates(spark: SparkSession, root: str) -> DataFrame:
@@ -39,10 +35,24 @@ def _updates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """History versions with a surrogate key unique over all versions."""
-    v = customer_versions(_updates(spark, root))
-    keyed = dense_keys(v, ["customer_id", "valid_from"], "customer_key", key_type="bigint")
-    return keyed.select("customer_key", "customer_id", *TRACKED, "valid_from", "valid_to", "is_current")
+    """The stored history after a first load; later merges keep its surrogate keys."""
+    history = CustomerHistory(spark, work_dir(spark, "customer-history"))
+    history.merge(_updates(spark, root))
+    return history.read().withColumn("is_current", is_open())
+
+
+def customer_history_merge(spark: SparkSession, root: str, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
+    """The history of the updates received before ``since``, after those received later were merged in.
+
+    Every version of the stored or the merged history, with what the merge did to it.
+    """
+    history = CustomerHistory(spark, work_dir(spark, "customer-history"))
+    updates = _updates(spark, root)
+    history.merge(updates.where(F.col("received_at") < F.lit(since)))
+    changes = history.merge(updates.where(F.col("received_at") >= F.lit(since)))
+    others = history.read().join(changes.select("customer_id").distinct(), "customer_id", "left_anti")
+    columns = ["customer_key", *VERSION]
+    return changes.select(*columns, "change").unionByName(others.select(*columns, F.lit("kept").alias("change")))
 
 
 def customer_current_view(spark: SparkSession, root: str) -> DataFrame:
@@ -73,8 +83,7 @@ def customer_scd3(spark: SparkSession, root: str) -> DataFrame:
     has_prev = ~F.col("_run._first")
     return g.select("customer_id", F.col("_run.city").alias("city"),
                     F.when(has_prev, F.col("_run._prev_city")).alias("previous_city"),
-                    F.when(has_prev & F.col("_run._prev_city").isNotNull(),
-                           F.col("_run.valid_from")).alias("city_changed_on"))
+                    F.when(has_prev, F.col("_run.valid_from")).alias("city_changed_on"))
 
 
 def bound_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -122,3 +131,17 @@ SELECT customer_id, first_name, last_name, segment, city, effective_date AS curr
        count(*) OVER (PARTITION BY customer_id) AS versions
 FROM v QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY effective_date DESC) = 1
 """
+
+CUSTOMER_SCD3_SQL = """
+WITH u AS (SELECT * FROM customer_updates QUALIFY row_number() OVER (PARTITION BY update_id) = 1),
+t AS (SELECT customer_id, effective_date, received_at, update_id, trim(first_name, ' ') AS first_name,
+             trim(last_name, ' ') AS last_name, trim(segment, ' ') AS segment, trim(city, ' ') AS city FROM u),
+d AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY customer_id, effective_date
+                                                 ORDER BY received_at DESC, update_id DESC) = 1),
+r AS (SELECT customer_id, city, effective_date, lag(city) OVER w AS before, row_number() OVER w AS n
+      FROM d WINDOW w AS (PARTITION BY customer_id ORDER BY effective_date))
+SELECT customer_id, city, CASE WHEN n > 1 THEN before END AS previous_city,
+       CASE WHEN n > 1 THEN effective_date END AS city_changed_on
+FROM (SELECT * FROM r WHERE n = 1 OR city IS DISTINCT FROM before)
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY effective_date DESC) = 1
+"""
