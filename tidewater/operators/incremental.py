@@ -1,13 +1,7 @@
-"""Incremental models: build everything on an empty target, later rebuild only
-what new source rows touch and merge it by key.
+"""Incremental models: build everything on an empty target, later rebuild only the periods that new rows can touch.
 
-Two policies cover the models here:
-
-* ``refresh_touched_keys`` takes source rows above the target's high-water mark,
-  recomputes every touched key from *all* of its source rows and replaces those
-  keys, so totals stay cumulative when a key's rows span several loads;
-* ``refresh_from_boundary`` reprocesses the latest stored period and everything
-  after it, so rows that arrived later on the boundary day are not lost.
+``refresh_from_boundary`` reprocesses the latest stored period and everything after
+it, so rows that arrived later on the boundary day are not lost.
 """
 
 from __future__ import annotations
@@ -21,25 +15,6 @@ def _is_empty(target: DataFrame | None) -> bool:
     return target is None or target.isEmpty()
 
 
-def refresh_touched_keys(target: DataFrame | None, source: DataFrame,
-                         build: Callable[[DataFrame], DataFrame], source_key: str, target_key: str,
-                         source_watermark: str, target_watermark: str,
-                         key_map: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Merge by ``target_key`` the rebuild of every key touched since the high-water mark.
-
-    ``build`` turns source rows into target rows; ``key_map`` maps the touched
-    source keys to target keys when they differ (for example user_id to user_key).
-    """
-    if _is_empty(target):
-        return build(source)
-    high = target.agg(F.max(target_watermark)).first()[0]
-    fresh = source if high is None else source.where(F.col(source_watermark) > F.lit(high))
-    touched = fresh.select(source_key).distinct()
-    rebuilt = build(source.join(touched, source_key, "left_semi"))
-    replaced = key_map(touched) if key_map else rebuilt.select(target_key)
-    return target.join(replaced.select(target_key), target_key, "left_anti").unionByName(rebuilt)
-
-
 def refresh_from_boundary(target: DataFrame | None, source: DataFrame,
                           build: Callable[[DataFrame], DataFrame], period: Column,
                           target_period: str) -> DataFrame:
