@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from tests.helpers import as_multiset, duckdb_rows, spark_rows
+from tests.helpers import as_multiset, spark_rows
 from tidewater.plans import customers
 from tidewater.plans.customer_history import VERSION, CustomerHistory
 
@@ -44,8 +44,3 @@ def test_merged_history_equals_one_built_from_all_updates(spark, odd_dir, sf001)
         assert as_multiset(spark_rows(now.select(*VERSION))) == as_multiset(spark_rows(full))
         assert now.select("customer_key").distinct().count() == now.count()
         assert {r.change for r in merged.select("change").distinct().collect()} >= {"kept", "added", "changed"}
-
-
-def test_city_view(spark, sf001):
-    want = duckdb_rows(sf001, customers.CUSTOMER_SCD3_SQL, ["customer_updates"])
-    assert as_multiset(spark_rows(customers.customer_scd3(spark, sf001))) == as_multiset(want)

@@ -197,10 +197,11 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partitio
 
     Partitions present in ``rows`` are overwritten dynamically; requested
     values that came out empty are overwritten with no rows, so their old rows
-    are gone. Other partitions are untouched.
+    are gone. Other partitions are untouched. ``rows`` are computed once.
     """
-    rows = rows.where(F.col(partition_col).isin(list(values)))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = rows.where(F.col(partition_col).isin(list(values))).checkpoint()
+    # One file a partition, unless adaptive execution splits a large one.
+    (rows.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     present = {r[0] for r in rows.select(partition_col).distinct().collect()}
     empty_schema = rows.drop(partition_col).schema

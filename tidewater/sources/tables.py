@@ -9,6 +9,8 @@ SOURCE_TABLES = [
     "customer_updates", "user_profiles", "user_posts", "account_status", "country_records",
     "weather_responses", "run_log",
 ]
+# The two feeds behind the weather at moving objects.
+POSITION_TABLES = ["position_responses", "position_weather_responses"]
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
