@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.llm.components import components
-from tidewater.llm.storage import Tables, broadcast_below
+from tidewater.llm.storage import Tables, broadcast_below, freed
 
 #: Words whose hashes a worker remembers, and sets that it knows it has given out.
 KEPT_WORDS, KEPT_SETS = 30_000, 100_000
@@ -198,7 +198,7 @@ def document_sets(spark: SparkSession, docs: DataFrame, how: Closeness, keep: li
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given: set[bytes | None] = {None}
         # A few texts at a time, as their sets and blocks take several times their room.
-        for batch in (b.slice(at, 500) for b in batches for at in range(0, len(b), 500)):
+        for batch in (b.slice(at, 500) for b in freed(batches) for at in range(0, len(b), 500)):
             sets = [shingles(t, how.words) for t in batch.column("text").to_pylist()]
             ids = [xxhash.xxh3_128_digest(s) if len(s) else None for s in sets]
             nodes = [i and int.from_bytes(i[:8], "big", signed=True) for i in ids]
@@ -255,6 +255,7 @@ def linked(spark: SparkSession, docs: DataFrame, how: Closeness, keep: list[str]
         right = {xxhash.xxh3_128_digest(s): s for s in own}
         ids = [i for i in dict.fromkeys(ids) if i in right]
         roots = joined([right[i] for i in ids], how) if ids else []
+        pa.default_memory_pool().release_unused()
         return pa.table({"set_id": pa.array(ids, pa.binary()), "cluster": pa.array([ids[r] for r in roots], pa.binary())})
 
     tile = F.pmod(F.xxhash64("set_id"), "tiles")

@@ -20,7 +20,7 @@ from functools import lru_cache, partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tidewater.llm.storage import Tables, broadcast_below
+from tidewater.llm.storage import Tables, broadcast_below, freed
 
 #: How the byte-level vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -90,7 +90,7 @@ def tokenized(docs: DataFrame, ranks_file: str, end_id: int = 0) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, chunk, at = byte_tokenizer(ranks_file), None, 0
-        for batch in batches:
+        for batch in freed(batches):
             starts, sizes, ids = [], [], []
             for text, own in zip(batch.column("text").to_pylist(), batch.column("chunk").to_pylist()):
                 if own != chunk:

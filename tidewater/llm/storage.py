@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.session import checkpoint_root
@@ -25,6 +27,17 @@ def shared_root(spark: SparkSession) -> str:
         return checkpoint_root(spark)
 
 
+def freed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches. After each, Arrow gives back the memory that it would keep for later ones.
+
+    A Python worker lives on from stage to stage, beside the memory of its executor.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 class Tables:
     """Tables written by one run of an operator; ``drop`` removes one of them again."""
 

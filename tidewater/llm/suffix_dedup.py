@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.llm.jaccard_join import HASHES, KEPT_SETS, mixed
-from tidewater.llm.storage import Tables, broadcast_below
+from tidewater.llm.storage import Tables, broadcast_below, freed
 
 #: Words of a passage at least, of a suffix's head, and heads of which one is kept at least.
 LEAST, HEAD = 50, 20
@@ -104,7 +104,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given: set[int] = set()
-        for batch in batches:
+        for batch in freed(batches):
             heads, places = [np.zeros(0, np.uint64)], []
             for text, own in zip(batch.column("text").to_pylist(), batch.column("a").to_pylist()):
                 # A copy has the same suffixes at the same places.
@@ -131,7 +131,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     chosen = texts.join(marked, ["a", "b"])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in freed(batches):
             hashes, starts = [np.zeros(0, np.uint64)], []
             for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist()):
                 found = run_hashes(text, LEAST)[0]
@@ -157,7 +157,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
                                          F.collect_set(F.when(place != F.col("low"), F.col("at"))).alias("later"))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in freed(batches):
             rows = [merged(f, l) for f, l in zip(batch.column("first").to_pylist(), batch.column("later").to_pylist())]
             yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(rows, pa.list_(pa.struct(
                 [("start", pa.int32()), ("stop", pa.int32()), ("repeats", pa.bool_())])))], ["a", "b", "spans"])
@@ -184,7 +184,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     rows = records.join(broadcast_below(found, 500_000), ["a", "b"], "left").select("record", "found")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in freed(batches):
             record, texts = batch.column("record"), []
             for text, own, doc_id in zip(record.field("text").to_pylist(), batch.column("found").to_pylist(),
                                          record.field("doc_id").to_pylist()):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidewater.llm.learning import Features, Sample, held_out, known_labels, labelled_sample
-from tidewater.llm.storage import broadcast_below
+from tidewater.llm.storage import broadcast_below, freed
 
 WORDS = re.compile(r"\w+")
 TERM_BITS = 20
@@ -50,10 +50,10 @@ def term_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """For each term, the labelled texts with it: ``toxic`` ones and ``clean`` ones. Term -1 is in every text."""
     def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros((2, 1 + (1 << TERM_BITS)), np.int64)
-        for batch in batches:
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+        for batch in freed(batches):
+            for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
                 own = found[int(toxic == 1)]
-                own[terms(text or "")] += 1
+                own[terms(text.as_py() or "")] += 1
                 own[-1] += 1
         there = np.flatnonzero(found.any(0))
         term = np.where(there < 1 << TERM_BITS, there, -1)
@@ -149,9 +149,9 @@ def scored(spark: SparkSession, docs: DataFrame, train: DataFrame, labels: DataF
             value = score(bias, own[:, 0].sum(), own[:, 1:].sum(0), (own[:, 1:] ** 2).sum())
             return float(1 / (1 + np.exp(-np.clip(value, -30, 30))))
 
-        for batch in batches:
-            texts = batch.column("record").field("text").to_pylist()
-            yield batch.append_column("score", pa.array([rate(t or "") for t in texts], pa.float64()))
+        for batch in freed(batches):
+            texts = batch.column("record").field("text")
+            yield batch.append_column("score", pa.array([rate(t.as_py() or "") for t in texts], pa.float64()))
 
     records = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("record"))
     return records.mapInArrow(rate_all, StructType([*records.schema.fields, StructField("score", DoubleType())]))
