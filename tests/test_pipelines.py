@@ -131,6 +131,17 @@ def test_gate_rebuilds_only_the_days_before_an_unknown_member(spark, tmp_path):
         [(d1, "success", 1), (d2, "error", 0)]
 
 
+def test_a_day_with_unknown_members_gets_no_sales(spark, tmp_path):
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    stores = spark.createDataFrame([("S-1", "Pood", "Tartu", "Lõuna")], "store_id string, store_name string, city string, region string")
+    products = spark.createDataFrame([("P-1", "Tee", "Jook")], "product_id string, product_name string, category string")
+    wh = orders.OrderWarehouse(spark, str(tmp_path / "wh"), made_up_responses(spark), stores, products, new=True)
+    wh.stage(wh.responses)
+    assert wh.rebuild_if_known(d1).count() == 0
+    assert [tuple(r) for r in wh.rebuild_if_known(d2).collect()] == [("store", "S-9", 1)]
+    assert {r.sales_date for r in wh.daily_sales().collect()} == {d1}
+
+
 def test_weather_without_a_date_is_staged_once(spark, sf001):
     odd_day = F.regexp_replace("body", r'("time": ?\[)"[^"]*"', '$1"no date"')
     resp = weather._responses(spark, sf001).where("http_status = 200").limit(1).withColumn("body", odd_day)

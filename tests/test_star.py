@@ -1,5 +1,10 @@
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import as_multiset, duckdb_rows, spark_rows
+from tidewater.operators.changes import read_with_added
 from tidewater.plans import retail
 from tidewater.session import work_dir
 
@@ -26,11 +31,29 @@ def test_snowflake_restores_the_product_dimension(spark, sf001):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, products.collect()), key=str)
 
 
-def test_oltp_route_reconciles_with_the_flat_route(spark, sf001):
-    row = retail.star_from_oltp(spark, sf001).first()
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_oltp_route_reconciles_with_the_flat_route(spark, data_dir, scale):
+    row = retail.star_from_oltp(spark, f"{data_dir}/{scale}").first()
     assert row.same and row.flat_rows == row.oltp_rows
 
 
+def test_an_added_column_leaves_old_files_alone(spark, tmp_path):
+    path = str(tmp_path / "t")
+    spark.range(3).write.parquet(path)
+    before = set(os.listdir(path))
+    added = {"even": F.col("id") % 2 == 0}
+    assert {r.id: r.even for r in read_with_added(spark, path, added).collect()} == {0: True, 1: False, 2: True}
+    spark.range(3, 4).select("id", F.lit(True).alias("even")).write.mode("append").parquet(path)
+    assert {r.id: r.even for r in read_with_added(spark, path, added).collect()} == {0: True, 1: False, 2: True, 3: True}
+    assert before - {"_SUCCESS", "._SUCCESS.crc"} <= set(os.listdir(path))
+
+
+def test_fact_with_an_added_column(spark, sf001, odd_dir):
+    for root in (sf001, odd_dir):
+        want = duckdb_rows(root, retail.RETAIL_FACT_ADD_COLUMN_SQL, ["retail_export"])
+        assert as_multiset(spark_rows(retail.retail_fact_add_column(spark, root))) == as_multiset(want)
+
+
 def test_oltp_payments_equal_order_totals(spark, sf001):
     t = retail.normalize_flat(retail.export(spark, sf001))
     pay = t["payment"].select("order_id", F.col("amount").cast("decimal(20,2)").alias("a"))

@@ -114,9 +114,14 @@ def delete_where(df: DataFrame, cond: Column) -> DataFrame:
     return df.where(~F.coalesce(cond, F.lit(False)))
 
 
-def add_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add each column that is not yet present, filled for existing rows."""
-    return df.withColumns({c: e for c, e in columns.items() if c not in df.columns})
+def read_with_added(spark: SparkSession, path: str, columns: dict[str, Column]) -> DataFrame:
+    """A Parquet table whose newer files have further ``columns``; older rows get them by their expressions.
+
+    No file is rewritten. A NULL in such a column counts as one of an older row.
+    """
+    rows = spark.read.option("mergeSchema", True).parquet(path)
+    return rows.withColumns({name: F.coalesce(name, value) if name in rows.columns else value
+                             for name, value in columns.items()})
 
 
 class VersionedTable:

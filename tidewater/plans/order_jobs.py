@@ -19,7 +19,7 @@ from tidewater.operators.quality import repeated_keys, rule_summary, schema_matc
 from tidewater.operators.rows import first_per_key, latest_per_key, top_n_per_group
 from tidewater.plans.orders import (BUSINESS_ZONE, DAILY_SALES_COLUMNS, STAGED_ORDER_SCHEMA,
                                     UNKNOWN_REGION, ExtractFailed, OrderWarehouse, build_daily_sales,
-                                    dimension_members, enrich_orders, fetch_outcomes, gate_rows,
+                                    dimension_members, enrich_orders, fetch_outcomes,
                                     load_dimensions_if_empty, order_deliveries, pending_days,
                                     public_staged, quality_rules, quarantine_rules, stage_orders)
 from tidewater.session import work_dir
@@ -166,9 +166,10 @@ def order_contract_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_gate(spark: SparkSession, root: str, day: dt.date = DEFAULT_GATE_DATE) -> DataFrame:
-    """Staged ids of ``day`` missing from a dimension; any row stops that day's build."""
-    staged = _staged(spark, root).where(F.col("order_date") == F.lit(day))
-    return gate_rows(_enriched(spark, root, staged))
+    """Staged ids of ``day`` missing from a dimension; the day's sales are built only if there are none."""
+    wh = _warehouse(spark, root, "order-gate")
+    wh.stage(wh.responses)
+    return wh.rebuild_if_known(day)
 
 
 def store_first_order(spark: SparkSession, root: str) -> DataFrame:

@@ -368,6 +368,15 @@ class OrderWarehouse:
             self.log("build_analytics", blocked, "error", 0, "unknown store or product ids", started)
             raise GateClosed(f"unknown dimension members on {blocked}")
 
+    def rebuild_if_known(self, day: dt.date) -> DataFrame:
+        """Rebuild the sales of ``day``, unless it names unknown stores or products; these are returned."""
+        try:
+            self.rebuild([day], check_gate=True)
+        except GateClosed:  # logged; the day keeps the sales that it had
+            pass
+        staged = self.staged_orders().where(F.col("order_date") == F.lit(day))
+        return gate_rows(enrich_orders(staged, self.stores, self.products))
+
     def daily_sales(self, days: list[dt.date] | None = None) -> DataFrame:
         df = self.spark.read.parquet(self.daily_path)
         if days is not None:

@@ -9,13 +9,14 @@ Revenue is always the sum of ``total_amount`` as delivered.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, functions as F
 
 from tidewater.functions.dates import date_key, day_name, iso_weekday
 from tidewater.functions.text import first_word, format_code, hash_code, rest_words, squish
-from tidewater.operators.changes import add_columns
+from tidewater.operators.changes import read_with_added
 from tidewater.operators.dimensional import date_dimension
 from tidewater.operators.keys import dense_keys, numbered_within
 from tidewater.operators.quality import multiset_difference_count, repeated_keys
@@ -23,6 +24,9 @@ from tidewater.operators.rows import ranked_top_k
 from tidewater.session import work_dir
 from tidewater.sources.tables import read_source
 
+# Order dates from which the stored fact has its added column.
+DEFAULT_COLUMN_SINCE = dt.date(2024, 7, 1)
+
 UNKNOWN_PAYMENT = "unknown"
 
 
@@ -166,21 +170,22 @@ def normalize_flat(src: DataFrame) -> dict[str, DataFrame]:
                      F.col("product_category").alias("_pc"), F.col("product_brand").alias("_pb"))
     lines = src.join(pk, (src["product_name"] == pk["_pn"]) & (src["product_category"] == pk["_pc"])
                      & src["product_brand"].eqNullSafe(pk["_pb"]))
+    # An order id that was used again, for another day, customer, store or payment method, is another order.
+    lines = (lines.withColumn("method_name", payment_label()).join(methods, "method_name")
+             .join(stores, ["store_name", "store_city", "store_region"]))
+    header = ["order_id", "order_date", "customer_id", "store_id", "method_id"]
+    headers = dense_keys(lines.select(*header).distinct(), header, "header_id", key_type="bigint")
     order_lines = numbered_within(
-        lines.select("order_id", "product_id", "quantity", "unit_price", F.col("total_amount").alias("line_total")),
-        ["order_id"], ["product_id", "quantity", "unit_price", "line_total"], "line_no"
-    ).select("order_id", "line_no", "product_id", "quantity", "unit_price", "line_total")
-    headers_src = src.join(stores, ["store_name", "store_city", "store_region"])
-    headers = headers_src.groupBy("order_id").agg(
-        F.min("order_date").alias("order_date"), F.min("customer_id").alias("customer_id"),
-        F.min("store_id").alias("store_id")).withColumn("order_number", format_code("ORD-", "order_id", 8))
-    pay = src.withColumn("method_name", payment_label()).join(methods, "method_name")
-    payments = pay.groupBy("order_id").agg(F.min("method_id").alias("method_id"),
-                                           F.min("method_name").alias("_method"),
-                                           F.sum("total_amount").alias("amount"))
+        lines.join(headers, header).select("header_id", "product_id", "quantity", "unit_price",
+                                           F.col("total_amount").alias("line_total")),
+        ["header_id"], ["product_id", "quantity", "unit_price", "line_total"], "line_no"
+    ).select("header_id", "line_no", "product_id", "quantity", "unit_price", "line_total")
+    payments = (order_lines.groupBy("header_id").agg(F.sum("line_total").alias("amount"))
+                .join(headers.select("header_id", "order_id", "method_id"), "header_id").join(methods, "method_id"))
     # Card payments carry a transaction code: the upper-case MD5 prefix of order and amount.
-    payments = payments.withColumn(
-        "transaction_code", F.when(F.col("_method") == "card", hash_code(["order_id", "amount"]))).drop("_method")
+    payments = payments.select("header_id", "order_id", "method_id", "amount", F.when(
+        F.col("method_name") == "card", hash_code(["order_id", "amount"])).alias("transaction_code"))
+    headers = headers.drop("method_id").withColumn("order_number", format_code("ORD-", "order_id", 8))
     return {"category": categories, "product": products, "customer": customers, "store": stores,
             "payment_method": methods, "order_header": headers, "order_line": order_lines,
             "payment": payments}
@@ -190,12 +195,12 @@ def fact_from_oltp(t: dict[str, DataFrame], star: dict[str, DataFrame]) -> DataF
     """The sales fact rebuilt from the normalised tables: line, header, product,
     category, customer, store, payment and method, then the five dimensions."""
     line, head = t["order_line"], t["order_header"]
-    f = (line.join(head, "order_id")
+    f = (line.join(head, "header_id")
          .join(t["product"].select("product_id", "product_name", "category_id", "product_brand"), "product_id")
          .join(t["category"].select("category_id", F.col("category_name").alias("product_category")), "category_id")
          .join(t["customer"].select("customer_id"), "customer_id")
          .join(t["store"].select("store_id", "store_name", "store_city", "store_region"), "store_id")
-         .join(t["payment"].select("order_id", "method_id"), "order_id")
+         .join(t["payment"].select("header_id", "method_id"), "header_id")
          .join(t["payment_method"].select("method_id", F.col("method_name").alias("_pay")), "method_id"))
     f = f.join(star["dim_date"].select(F.col("full_date").alias("order_date"), "date_key"), "order_date")
     f = f.join(star["dim_store"], ["store_name", "store_city", "store_region"])
@@ -430,16 +435,18 @@ def role_filtered_sales(spark: SparkSession, root: str, region: str = "Põhjaran
         "quantity", "total_amount")
 
 
-def retail_fact_add_column(spark: SparkSession, root: str) -> DataFrame:
-    """Add ``amount_matches`` to a stored fact, filled for old rows; new rows carry it too."""
-    out = work_dir(spark, "retail-fact-evolve")
-    cols = ["order_id", "order_date", "customer_id", "quantity", "unit_price", "total_amount"]
-    export(spark, root).select(*cols).write.mode("overwrite").parquet(f"{out}/v1")
-    old = spark.read.parquet(f"{out}/v1")
-    matches = (F.col("total_amount") == F.col("quantity").cast("decimal(12,0)") * F.col("unit_price"))
-    evolved = add_columns(old, {"amount_matches": F.coalesce(matches, F.lit(False))})
-    evolved.write.mode("overwrite").parquet(f"{out}/v2")
-    return spark.read.option("mergeSchema", True).parquet(f"{out}/v2")
+def retail_fact_add_column(spark: SparkSession, root: str, since: dt.date = DEFAULT_COLUMN_SINCE) -> DataFrame:
+    """A stored fact to which rows with a further column, ``amount_matches``, are appended from ``since`` on.
+
+    The files written before stay as they are; their rows get the column when they are read.
+    """
+    path = f"{work_dir(spark, 'retail-fact-evolve')}/fact"
+    rows = export(spark, root).select("order_id", "order_date", "customer_id", "quantity", "unit_price", "total_amount")
+    matches = F.coalesce(F.col("total_amount") == F.col("quantity").cast("decimal(12,0)") * F.col("unit_price"), F.lit(False))
+    late = F.col("order_date") >= F.lit(since)
+    rows.where(~late).write.parquet(path)
+    rows.where(late).withColumn("amount_matches", matches).write.mode("append").parquet(path)
+    return read_with_added(spark, path, {"amount_matches": matches})
 
 
 def customer_dense_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -572,3 +579,8 @@ SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, full_date,
        isodow(full_date) >= 6 AS is_weekend, isodow(full_date) < 6 AS is_workday
 FROM d
 """
+
+RETAIL_FACT_ADD_COLUMN_SQL = """
+SELECT order_id, order_date, customer_id, quantity, unit_price, total_amount,
+       coalesce(total_amount = quantity * unit_price, false) AS amount_matches FROM retail_export
+"""
