@@ -44,3 +44,10 @@ def test_merged_history_equals_one_built_from_all_updates(spark, odd_dir, sf001)
         assert as_multiset(spark_rows(now.select(*VERSION))) == as_multiset(spark_rows(full))
         assert now.select("customer_key").distinct().count() == now.count()
         assert {r.change for r in merged.select("change").distinct().collect()} >= {"kept", "added", "changed"}
+
+
+def test_a_first_load_gives_the_keys_of_the_whole_history(spark, sf001, tmp_path):
+    history = CustomerHistory(spark, str(tmp_path))
+    history.merge(customers._updates(spark, sf001))
+    whole = customers.customer_scd2(spark, sf001).select("customer_key", *VERSION)
+    assert as_multiset(spark_rows(history.read())) == as_multiset(spark_rows(whole))

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tidewater.operators.dimensional import bind_versions
+from tidewater.operators.keys import dense_keys
 from tidewater.plans.customer_history import TRACKED, VERSION, CustomerHistory, clean_updates, versions_of
 from tidewater.session import work_dir
 from tidewater.sources.tables import read_source
@@ -35,10 +36,12 @@ def _updates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """The stored history after a first load; later merges keep its surrogate keys."""
-    history = CustomerHistory(spark, work_dir(spark, "customer-history"))
-    history.merge(_updates(spark, root))
-    return history.read().withColumn("is_current", is_open())
+    """All versions, with the surrogate keys that a stored history gives them in its first load.
+
+    ``CustomerHistory`` stores them and keeps these keys when later updates are merged in.
+    """
+    keyed = dense_keys(customer_versions(_updates(spark, root)), ["customer_id", "valid_from"], "customer_key", key_type="bigint")
+    return keyed.select("customer_key", *VERSION, "is_current")
 
 
 def customer_history_merge(spark: SparkSession, root: str, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
