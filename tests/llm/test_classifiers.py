@@ -1,12 +1,13 @@
 """Classifiers: accuracy on rows that they haven't learned from, exact counts, and odd rows."""
 
 import os
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD, frame, stored
+from tests.llm.corpora import ODD, WORDS, frame, stored
 from tidewater.llm import language_id, quality, toxicity, url_reputation
 from tidewater.llm.learning import BUCKETS, held_out
 
@@ -39,6 +40,17 @@ def test_every_telling_term_counts(spark):
     assert min(scores[m] for m in marks) > scores["other"]
 
 
+def test_words_that_are_toxic_only_together(spark):
+    # Made-up texts: those with one of two words are clean, those with both or neither are toxic, so no word tells anything alone.
+    pick = random.Random(3)
+    texts = [" ".join([pick.choice(WORDS) for _ in range(20)] + ["group"] * (i % 4 < 2) + ["slur"] * (i % 2 == 0)) for i in range(1600)]
+    labels = spark.createDataFrame([(i, int(i % 4 in (0, 3))) for i in range(1600)], "doc_id long, toxic int")
+    asked = ["group slur", "group", "slur"]
+    rated = toxicity.scored(spark, frame(spark, asked), frame(spark, texts), labels)
+    scores = {r.text: r.score for r in rated.select("record.text", rated["score"]).collect()}
+    assert scores["group slur"] > 0.9 and max(scores["group"], scores["slur"]) < 0.1
+
+
 def test_language_of_held_out_rows(spark, root):
     langs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang")
     right = language_id.document_languages(spark, root).where("held_out").join(langs, "doc_id").agg(

@@ -3,8 +3,8 @@
 Beside a weight, each term has a short vector; the product of two terms' vectors
 is what their meeting in one text adds, such as an insult with a mention of a
 group, which weights alone can't express. Terms are words and word beginnings.
-Only terms that differ between the classes beyond chance enter the model, so the
-length of a text doesn't move its score.
+Terms enter the model if they differ between the classes beyond chance, alone or
+together with another term, so the length of a text doesn't move its score.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ TERM_BITS = 20
 MOST_ROWS, FACTORS = 12_000, 4
 #: Words whose terms a worker remembers; it outlives the stage, so these take a few megabytes at most.
 KEPT_WORDS = 60_000
-#: Least chi-squared statistic of a term.
-LEAST_CHI2 = 12.0
+#: Least chi-squared statistic of a term, and of a pair, of which there are far more to be right by chance.
+LEAST_CHI2, LEAST_PAIR_CHI2 = 12.0, 60.0
+#: Pairs are looked for among terms that at least this share of the labelled texts have.
+OFTEN = 0.01
 #: Scores from here on are toxic.
 LIMIT = 0.3
 
@@ -65,17 +67,65 @@ def term_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def telling_terms(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """Buckets whose presence differs between the classes beyond chance over all labelled texts, in order."""
-    counts = term_counts(docs, labels).where("term < 0 or toxic + clean >= 4").toArrow()
+def telling_terms(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets, in order, that tell something alone or may do so in pairs, and which of them do so alone.
+
+    The former's presence differs between the classes beyond chance over all
+    labelled texts, for which it takes four texts; the others are frequent.
+    """
+    counts = term_counts(docs, labels).where("term < 0 or toxic + clean >= 4").orderBy("term").toArrow()
     term, in1, in0 = (counts[c].to_numpy() for c in ("term", "toxic", "clean"))
     n1, n0 = in1[term < 0].sum(), in0[term < 0].sum()
     if not n1 or not n0:
-        return np.zeros(0, np.int32)
+        return np.zeros(0, np.int32), np.zeros(0, bool)
     both = in1 + in0
     expected = both * n1 / (n1 + n0)
     spread = expected * n0 / (n1 + n0) * (1 - both / (n1 + n0)) + 1e-9
-    return np.sort(term[(term >= 0) & ((in1 - expected) ** 2 / spread >= LEAST_CHI2)]).astype(np.int32)
+    alone = (in1 - expected) ** 2 / spread >= LEAST_CHI2
+    used = (term >= 0) & (alone | (both >= OFTEN * (n1 + n0)))
+    return term[used].astype(np.int32), alone[used]
+
+
+def telling_pairs(sample: Sample, size: int, error: np.ndarray, width: int = 512) -> np.ndarray:
+    """For each of ``size`` terms, whether texts that have it with some other term are toxic
+    more or less often than foreseen, by the ``error`` of each text.
+
+    ``width`` terms at a time meet as many others, so memory doesn't grow with the pairs.
+    """
+    n, found, share = len(sample.label), np.zeros(size, bool), float(np.mean(sample.label))
+    order = np.argsort(sample.index, kind="stable")
+    row, index = sample.row[order], sample.index[order]
+
+    def texts_with(first: int) -> np.ndarray:
+        own = slice(*np.searchsorted(index, [first, first + width]))
+        there = np.zeros((n, min(width, size - first)), np.float32)
+        there[row[own], index[own] - first] = 1
+        return there
+
+    for a in range(0, size, width):
+        one = texts_with(a)
+        missed = one * error[:, None].astype(np.float32)
+        for b in range(a, size, width):
+            other = one if a == b else texts_with(b)
+            telling = (missed.T @ other) ** 2 >= LEAST_PAIR_CHI2 * share * (1 - share) * np.maximum(one.T @ other, 1)
+            if a == b:
+                np.fill_diagonal(telling, False)
+            found[a : a + width] |= telling.any(1)
+            found[b : b + width] |= telling.any(0)
+    return found
+
+
+def only(sample: Sample, kept: np.ndarray) -> Sample:
+    """The sample with those of its terms that are ``kept``, numbered anew."""
+    there = kept[sample.index]
+    return Sample(sample.label, sample.row[there], (np.cumsum(kept) - 1)[sample.index[there]], sample.value[there])
+
+
+def foreseen(sample: Sample, theta: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """The machine's score of each text of the sample."""
+    own = np.hstack([theta, (theta[:, 1:] ** 2).sum(1, keepdims=True)])
+    own = np.stack([np.bincount(sample.row, c[sample.index], len(sample.label)) for c in own.T], 1)
+    return 1 / (1 + np.exp(-np.clip(score(bias, own[:, 0], own[:, 1:-1], own[:, -1]), -30, 30)))
 
 
 def fit(sample: Sample, size: int, steps: int = 300) -> tuple[np.ndarray, np.ndarray]:
@@ -110,14 +160,25 @@ def fit(sample: Sample, size: int, steps: int = 300) -> tuple[np.ndarray, np.nda
 
 
 def learned(train: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The telling terms, their parameters and the bias."""
-    chosen = telling_terms(train, labels)
+    """The telling terms, their parameters and the bias.
+
+    A first machine knows the terms that tell something alone. Those whose pairs
+    explain what it misses then join them in a second one.
+    """
+    chosen, telling = telling_terms(train, labels)
 
     def places(text: str) -> Features:
         found = np.flatnonzero(np.isin(chosen, terms(text), assume_unique=True))
         return found, np.ones(len(found))
 
-    return chosen, *fit(labelled_sample(train, labels, "toxic", places, MOST_ROWS), len(chosen))
+    sample = labelled_sample(train, labels, "toxic", places, MOST_ROWS)
+    known = only(sample, telling)
+    theta, bias = fit(known, int(telling.sum()))
+    paired = telling_pairs(sample, len(chosen), sample.label - foreseen(known, theta, bias)) if len(chosen) else telling
+    if (paired & ~telling).any():
+        telling = telling | paired
+        theta, bias = fit(only(sample, telling), int(telling.sum()))
+    return chosen[telling], theta, bias
 
 
 def score(bias, linear, sums, squares):
