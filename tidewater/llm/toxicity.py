@@ -36,11 +36,23 @@ OFTEN = 0.01
 LIMIT = 0.3
 
 
-@lru_cache(KEPT_WORDS)
-def word_terms(word: str) -> tuple[int, ...]:
+def bucket(term: str) -> int:
+    return crc32(term.encode("utf-8", "replace")) >> (32 - TERM_BITS)
+
+
+def new_word_terms(word: str) -> tuple[int, ...]:
     """Buckets of a word without its punctuation, and of its first four and six letters."""
-    parts = [p for w in WORDS.findall(word) for p in (w, *[w[:n] + "_" for n in (4, 6) if len(w) > n])]
-    return tuple(crc32(p.encode("utf-8", "replace")) >> (32 - TERM_BITS) for p in parts)
+    found = []
+    for w in (word,) if word.isalnum() else WORDS.findall(word):
+        found.append(bucket(w))
+        if len(w) > 4:
+            found.append(bucket(w[:4] + "_"))
+            if len(w) > 6:
+                found.append(bucket(w[:6] + "_"))
+    return tuple(found)
+
+
+word_terms = lru_cache(KEPT_WORDS)(new_word_terms)
 
 
 def terms(text: str) -> np.ndarray:
@@ -90,9 +102,14 @@ def telling_pairs(sample: Sample, size: int, error: np.ndarray, width: int = 512
     """For each of ``size`` terms, whether texts that have it with some other term are toxic
     more or less often than foreseen, by the ``error`` of each text.
 
-    ``width`` terms at a time meet as many others, so memory doesn't grow with the pairs.
+    A pair's error can't exceed that of all texts with either term, which rules out
+    most terms at once. ``width`` of the others at a time meet as many, so memory
+    doesn't grow with the pairs.
     """
-    n, found, share = len(sample.label), np.zeros(size, bool), float(np.mean(sample.label))
+    n, share = len(sample.label), float(np.mean(sample.label))
+    least = LEAST_PAIR_CHI2 * share * (1 - share)
+    possible = np.bincount(sample.index, error[sample.row] ** 2, size) >= least
+    sample, size, found = only(sample, possible), int(possible.sum()), np.zeros(int(possible.sum()), bool)
     order = np.argsort(sample.index, kind="stable")
     row, index = sample.row[order], sample.index[order]
 
@@ -107,12 +124,13 @@ def telling_pairs(sample: Sample, size: int, error: np.ndarray, width: int = 512
         missed = one * error[:, None].astype(np.float32)
         for b in range(a, size, width):
             other = one if a == b else texts_with(b)
-            telling = (missed.T @ other) ** 2 >= LEAST_PAIR_CHI2 * share * (1 - share) * np.maximum(one.T @ other, 1)
+            telling = (missed.T @ other) ** 2 >= least * np.maximum(one.T @ other, 1)
             if a == b:
                 np.fill_diagonal(telling, False)
             found[a : a + width] |= telling.any(1)
             found[b : b + width] |= telling.any(0)
-    return found
+    possible[possible] = found
+    return possible
 
 
 def only(sample: Sample, kept: np.ndarray) -> Sample:
@@ -203,7 +221,7 @@ def scored(spark: SparkSession, docs: DataFrame, train: DataFrame, labels: DataF
 
         @lru_cache(KEPT_WORDS)
         def places(word: str) -> tuple[int, ...]:
-            return tuple(place[b] for b in word_terms(word) if b in place)
+            return tuple([place[b] for b in new_word_terms(word) if b in place])
 
         def rate(text: str) -> float:
             own = theta[list({i for word in set(text.lower().split()) for i in places(word)})]
