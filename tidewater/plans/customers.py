@@ -148,3 +148,38 @@ SELECT customer_id, city, CASE WHEN n > 1 THEN before END AS previous_city,
 FROM (SELECT * FROM r WHERE n = 1 OR city IS DISTINCT FROM before)
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY effective_date DESC) = 1
 """
+
+CUSTOMER_VERSIONS_CTE = """
+WITH u AS (SELECT * FROM customer_updates QUALIFY row_number() OVER (PARTITION BY update_id) = 1),
+t AS (SELECT customer_id, effective_date, received_at, update_id, trim(first_name, ' ') AS first_name,
+             trim(last_name, ' ') AS last_name, trim(segment, ' ') AS segment, trim(city, ' ') AS city FROM u),
+d AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY customer_id, effective_date
+                                                 ORDER BY received_at DESC, update_id DESC) = 1),
+c AS (SELECT *, lag(struct_pack(first_name, last_name, segment, city)) OVER w AS before, row_number() OVER w AS n
+      FROM d WINDOW w AS (PARTITION BY customer_id ORDER BY effective_date)),
+versions AS (
+  SELECT customer_id, first_name, last_name, segment, city, effective_date AS valid_from,
+         coalesce(lead(effective_date) OVER (PARTITION BY customer_id ORDER BY effective_date) - 1,
+                  DATE '9999-12-31') AS valid_to
+  FROM c WHERE n = 1 OR struct_pack(first_name, last_name, segment, city) IS DISTINCT FROM before)
+"""
+
+CUSTOMER_SCD2_SQL = CUSTOMER_VERSIONS_CTE + """
+SELECT row_number() OVER (ORDER BY customer_id NULLS FIRST, valid_from) AS customer_key, *,
+       valid_to = DATE '9999-12-31' AS is_current
+FROM versions
+"""
+
+BIND_SALES_TO_CUSTOMER_VERSION_SQL = CUSTOMER_VERSIONS_CTE + """
+SELECT e.order_id, e.customer_id, e.order_date, e.total_amount, v.valid_from AS version_valid_from
+FROM retail_export e LEFT JOIN versions v
+  ON e.customer_id = v.customer_id AND e.order_date BETWEEN v.valid_from AND v.valid_to
+"""
+
+SALES_BY_CUSTOMER_VERSION_SQL = CUSTOMER_VERSIONS_CTE + """
+SELECT v.customer_id, v.valid_from, v.valid_to = DATE '9999-12-31' AS is_current, count(e.customer_id) AS line_count,
+       CAST(coalesce(sum(e.total_amount), 0) AS DECIMAL(20,2)) AS revenue
+FROM versions v LEFT JOIN retail_export e
+  ON e.customer_id = v.customer_id AND e.order_date BETWEEN v.valid_from AND v.valid_to
+GROUP BY ALL
+"""

@@ -295,3 +295,18 @@ FROM deliveries
 WHERE o.order_id IS NOT NULL AND o.quantity IS NOT NULL AND o.unit_price_eur IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY requested_at DESC, response_id DESC, pos DESC) = 1
 """
+
+RUN_STEP_REPORT_SQL = """
+WITH last AS (
+  SELECT feed, logical_date, step_name, status, rows_loaded FROM run_log
+  QUALIFY row_number() OVER (PARTITION BY feed, logical_date, step_name ORDER BY started_at DESC, id DESC) = 1),
+steps AS (
+  SELECT feed, logical_date, step_name, count(*) AS attempts, count(DISTINCT run_id) AS runs,
+         coalesce(sum(epoch_us(finished_at) - epoch_us(started_at)), 0) / 1e6 AS total_seconds,
+         min(started_at) AS first_started_at, max(finished_at) AS last_finished_at
+  FROM run_log GROUP BY ALL)
+SELECT s.feed, s.logical_date, s.step_name, attempts, runs, status AS final_status, rows_loaded AS final_rows,
+       total_seconds, first_started_at, last_finished_at
+FROM steps s JOIN last l ON s.feed IS NOT DISTINCT FROM l.feed AND s.step_name IS NOT DISTINCT FROM l.step_name
+  AND s.logical_date IS NOT DISTINCT FROM l.logical_date
+"""

@@ -380,3 +380,85 @@ SELECT coalesce(l.k, r.k) AS email_norm,
             ELSE 'right_only' END AS side
 FROM l FULL OUTER JOIN r ON l.k = r.k
 """
+
+STAGED_USERS_SQL = """
+SELECT login.uuid AS uuid, user_id, name.first AS first_name, name.last AS last_name, email, phone,
+       location.city AS city, location.state AS state, location.country AS country,
+       CAST(location.street.number AS VARCHAR) || ' ' || location.street.name AS street,
+       CAST(location.postcode AS VARCHAR) AS postcode,
+       TRY_CAST(registered.date AS TIMESTAMPTZ) AS registered_date, extracted_at AS loaded_at
+FROM user_profiles WHERE login.uuid IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY login.uuid ORDER BY extracted_at DESC, record_id DESC) = 1
+"""
+
+# Words are runs of letters and digits; each starts with a capital.
+_TITLE_CASE = r"""array_to_string(list_transform(regexp_extract_all(lower(trim({0}, ' ')), '[\p{{L}}\p{{N}}]+|[^\p{{L}}\p{{N}}]+'),
+                              lambda w: upper(w[1]) || w[2:]), '')"""
+
+USER_MODELS_CTE = f"""
+WITH staged AS ({STAGED_USERS_SQL}), posts AS ({STAGED_POSTS_SQL}),
+named AS (SELECT *, {_TITLE_CASE.format("first_name")} AS first, {_TITLE_CASE.format("last_name")} AS last FROM staged),
+dim AS (SELECT uuid AS user_key, user_id, first AS first_name, last AS last_name, first || ' ' || last AS full_name,
+               lower(trim(email, ' ')) AS email, trim(city, ' ') AS city, trim(country, ' ') AS country, registered_date
+        FROM named),
+fct AS (SELECT post_id, user_key, full_name AS author_name, trim(title, ' ') AS title, trim(body, ' ') AS body,
+               length(trim(body, ' ')) AS body_length, loaded_at
+        FROM posts LEFT JOIN dim USING (user_id))
+"""
+
+DIM_USERS_SQL = USER_MODELS_CTE + "SELECT * FROM dim"
+
+FCT_POSTS_SQL = USER_MODELS_CTE + "SELECT * FROM fct"
+
+USER_POST_SUMMARY_SQL = USER_MODELS_CTE + """
+SELECT user_key, first_name, last_name, count(post_id) AS total_posts, avg(length(trim(body, ' '))) AS avg_post_length,
+       max(loaded_at) AS last_post_loaded_at
+FROM dim LEFT JOIN posts USING (user_id) GROUP BY ALL
+"""
+
+POST_ACTIVITY_DAILY_SQL = USER_MODELS_CTE + """
+SELECT user_key, CAST(timezone('UTC', loaded_at) AS DATE) AS load_date, count(*) AS posts_count,
+       CAST(round(avg(body_length)) AS BIGINT) AS avg_body_length, coalesce(sum(body_length), 0) AS total_body_chars
+FROM fct GROUP BY ALL
+"""
+
+EMAIL_FORMAT_TEST_SQL = USER_MODELS_CTE + "SELECT user_key, email FROM dim WHERE NOT contains(email, '@')"
+
+USER_NOT_NULL_TESTS_SQL = USER_MODELS_CTE + """
+SELECT name, count(*) FILTER (value IS NULL) AS null_rows, count(*) FILTER (value IS NULL) = 0 AS passed
+FROM (SELECT unnest(['user_key', 'user_id', 'email', 'first_name', 'last_name']) AS name,
+             unnest([user_key, CAST(user_id AS VARCHAR), email, first_name, last_name]) AS value FROM dim)
+GROUP BY name
+"""
+
+USER_INTEGRATION_SQL = f"""
+WITH staged AS ({STAGED_USERS_SQL})
+SELECT uuid, lower(trim(u.email, ' ')) AS email_norm, account_status, source_system, updated_at AS status_updated_at,
+       s.email IS NULL AS missing_status
+FROM staged u LEFT JOIN account_status s ON lower(trim(u.email, ' ')) = lower(trim(s.email, ' '))
+"""
+
+USER_SNAPSHOT_CTE = """
+WITH extracts AS (
+  SELECT login.uuid AS uuid, extracted_at, name.first AS first_name, name.last AS last_name, email,
+         location.city AS city, CAST(location.street.number AS VARCHAR) || ' ' || location.street.name AS street,
+         location.state AS state, location.country AS country
+  FROM user_profiles WHERE login.uuid IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY login.uuid, extracted_at ORDER BY record_id DESC) = 1),
+compared AS (
+  SELECT *, lag(struct_pack(city, street, state, country)) OVER w AS before, row_number() OVER w AS n
+  FROM extracts WINDOW w AS (PARTITION BY uuid ORDER BY extracted_at)),
+snapshot AS (
+  SELECT uuid, extracted_at AS valid_from,
+         coalesce(lead(extracted_at) OVER (PARTITION BY uuid ORDER BY extracted_at),
+                  TIMESTAMPTZ '9999-12-31 00:00:00+00') AS valid_to,
+         first_name, last_name, email, city, street, state, country
+  FROM compared WHERE n = 1 OR struct_pack(city, street, state, country) IS DISTINCT FROM before)
+"""
+
+USER_SNAPSHOT_SQL = USER_SNAPSHOT_CTE + "SELECT * FROM snapshot"
+
+USER_VERSION_COUNTS_SQL = USER_SNAPSHOT_CTE + """
+SELECT uuid, count(*) AS versions, count(*) - 1 AS closed_versions, max(valid_from) AS last_change_at
+FROM snapshot GROUP BY uuid
+"""
