@@ -310,3 +310,54 @@ SELECT s.feed, s.logical_date, s.step_name, attempts, runs, status AS final_stat
 FROM steps s JOIN last l ON s.feed IS NOT DISTINCT FROM l.feed AND s.step_name IS NOT DISTINCT FROM l.step_name
   AND s.logical_date IS NOT DISTINCT FROM l.logical_date
 """
+
+ENRICHED_ORDERS_CTE = f"""
+WITH staged AS ({STAGED_ORDERS_SQL}),
+stores AS (SELECT lower(trim(store_id, ' ')) AS store_key, store_name, city AS store_city, region FROM shop_stores
+           QUALIFY row_number() OVER (PARTITION BY lower(trim(store_id, ' ')) ORDER BY store_id) = 1),
+products AS (SELECT lower(trim(product_id, ' ')) AS product_key, product_name, category FROM shop_products
+             QUALIFY row_number() OVER (PARTITION BY lower(trim(product_id, ' ')) ORDER BY product_id) = 1),
+enriched AS (
+  SELECT order_id, order_date, store_id, store_name, store_city, region, product_id, product_name, category, quantity,
+         unit_price_eur, round(quantity * unit_price_eur, 2) AS total_amount_eur, source_updated_at
+  FROM staged LEFT JOIN stores ON lower(trim(store_id, ' ')) = store_key
+              LEFT JOIN products ON lower(trim(product_id, ' ')) = product_key)
+"""
+
+ORDERS_ENRICHED_SQL = ENRICHED_ORDERS_CTE + "SELECT * FROM enriched"
+
+STORE_FIRST_ORDER_SQL = ENRICHED_ORDERS_CTE + """,
+firsts AS (
+  SELECT lower(trim(store_id, ' ')) AS k, count(*) AS orders,
+         min(struct_pack(at := source_updated_at, id := order_id)) FILTER (source_updated_at IS NOT NULL) AS first
+  FROM enriched GROUP BY k)
+SELECT store_id, store_name, first.id AS first_order_id, first.at AS first_order_at, coalesce(orders, 0) AS orders
+FROM shop_stores LEFT JOIN firsts ON lower(trim(store_id, ' ')) = k
+"""
+
+SALES_BY_PART_OF_DAY_SQL = ENRICHED_ORDERS_CTE + f"""
+SELECT coalesce(region, '{UNKNOWN_REGION}') AS region,
+       CASE WHEN h BETWEEN 6 AND 11 THEN 'morning' WHEN h BETWEEN 12 AND 13 THEN 'midday'
+            WHEN h BETWEEN 14 AND 17 THEN 'afternoon' WHEN h BETWEEN 18 AND 22 THEN 'evening' ELSE 'night' END AS part_of_day,
+       count(*) AS order_count, CAST(sum(total_amount_eur) AS DECIMAL(20,2)) AS gross_sales_eur
+FROM (SELECT *, extract(hour FROM timezone('{BUSINESS_ZONE}', source_updated_at)) AS h FROM enriched) GROUP BY 1, 2
+"""
+
+ORDER_QUALITY_SUMMARY_SQL = ENRICHED_ORDERS_CTE + """
+SELECT rule, count(*) AS row_count, count(*) FILTER (broken) AS violations,
+       CASE WHEN count(*) FILTER (broken) = 0 THEN 'OK' ELSE 'WARNING' END AS status
+FROM (SELECT unnest(['quantity_positive', 'price_positive', 'known_store', 'known_product']) AS rule,
+             unnest([quantity <= 0, unit_price_eur <= 0, store_name IS NULL, product_name IS NULL]) AS broken FROM enriched)
+GROUP BY rule
+"""
+
+ORDER_QUARANTINE_SQL = ENRICHED_ORDERS_CTE + """
+SELECT * FROM (
+  SELECT order_id, order_date, store_id, product_id, quantity, unit_price_eur,
+         list_filter([CASE WHEN quantity <= 0 THEN 'non_positive_quantity' END,
+                      CASE WHEN unit_price_eur <= 0 THEN 'non_positive_price' END,
+                      CASE WHEN store_name IS NULL THEN 'unknown_store' END,
+                      CASE WHEN product_name IS NULL THEN 'unknown_product' END], lambda r: r IS NOT NULL) AS reasons
+  FROM enriched)
+WHERE len(reasons) > 0
+"""
