@@ -1,6 +1,7 @@
 """Similarity join, passages and fingerprints against brute force."""
 
 import random
+import time
 from itertools import combinations
 
 import numpy as np
@@ -9,6 +10,7 @@ from tests.llm.corpora import ODD, frame, sentence, stored
 from tidewater.llm import jaccard_join, simhash, suffix_dedup
 from tidewater.llm.components import components
 from tidewater.llm.jaccard_join import Closeness
+from tidewater.llm.storage import Tables
 
 
 def edited(text: str, seed: int, changes: int) -> str:
@@ -59,6 +61,28 @@ def test_tiles_of_a_large_neighbourhood_lose_no_link(spark, monkeypatch):
     check_links(spark, near_copies(), Closeness(words=3, percent=90))
 
 
+def test_a_block_in_common_by_chance_makes_no_neighbourhood(spark, tmp_path):
+    # Made-up texts in a ring, each with two short passages that one neighbour has too; only the last two are close.
+    passage = [sentence(700 + i, 9) for i in range(60)]
+    texts = [f"{sentence(800 + i, 150)} {passage[i]} {sentence(900 + i, 150)} {passage[(i + 1) % 60]}" for i in range(60)]
+    texts.append(edited(texts[59], 5, 3))
+    how, tables = Closeness(), Tables(spark, "test-neighbourhoods")
+    sets = stored(spark, tmp_path / "sets", jaccard_join.document_sets(spark, frame(spark, texts), how, ["doc_id"]))
+    node = {r.node: r.doc_id for r in sets.collect()}
+    near = jaccard_join.neighbourhoods(spark, tables, sets).collect()
+    assert {node[r.node] for r in near} == {59, 60} and len({r.root for r in near}) == 1
+
+
+def test_unrelated_texts_of_one_neighbourhood_are_compared_fast():
+    pick = np.random.default_rng(2)
+    sets = [np.unique(pick.integers(0, 2**62, 300).astype(np.uint64)) for _ in range(4000)]
+    sets.append(np.unique(np.concatenate([sets[0][5:], sets[1][:3]])))
+    began = time.process_time()
+    roots = jaccard_join.joined(sets, Closeness())
+    assert roots[4000] == roots[0] and len(set(roots)) == 4000
+    assert time.process_time() - began < 10
+
+
 def test_components_of_a_long_chain(spark):
     order = list(range(60))
     random.Random(3).shuffle(order)

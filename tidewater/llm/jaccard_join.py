@@ -3,9 +3,10 @@
 Equal sets are joined first, so copies cost nothing more. Unrelated texts lie at
 distance 1 from every pivot, where pivots can't tell them apart; so sets are
 first dealt into neighbourhoods that no close pair crosses. For that, each set is
-cut by hash into more blocks than a close pair can differ in: such a pair has a
-block in common, and sets with common blocks, directly or through others, form a
-neighbourhood.
+cut by hash into more blocks than a close pair can differ in: such a pair has some
+blocks in common. Unrelated texts may share one by chance, in a large corpus most
+of them; so only as many common blocks as a close pair must have, directly or
+through other sets, make a neighbourhood.
 
 Within a neighbourhood the Jaccard distance, a metric, does the rest. Pivots
 gather the sets around them; a set close to a pivot is linked to it, and by the
@@ -17,14 +18,16 @@ two meet in a task.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from math import ceil, floor, log
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidewater.llm.components import components
 from tidewater.llm.storage import Tables, broadcast_below, freed
@@ -35,6 +38,10 @@ KEPT_WORDS, KEPT_SETS = 30_000, 100_000
 MOST_SETS = 8000
 #: Texts that common runs are counted in, and the share of them from which a run is common.
 SAMPLE, COMMON = 3000, 0.01
+#: Blocks that close sets of many elements have in common for certain (7 at most).
+MOST_SHARED = 6
+#: Of a block that so many sets have at most, all pairs are counted.
+FEW = 8
 #: Each size class reaches this many times as far as the one before.
 CLASS_RATIO = 1.25
 
@@ -109,8 +116,9 @@ def signatures(own: np.ndarray, how: Closeness, common: np.ndarray = np.zeros(0,
 
     A class of sizes has half as many ``blocks`` again as close sets can differ
     in (``most``), so they share ``blocks - most`` at least. Small blocks are
-    common to many sets. Each set leaves out its ``blocks - most - 1`` smallest;
-    the largest block that two close sets share is never among these.
+    common to many sets. Each set leaves out its ``blocks - most - shared``
+    smallest; the ``shared`` largest blocks that two close sets have in common are
+    never among these. The last three bits of a hash hold ``shared``.
     """
     found, size = [], len(own)
     if len(common):
@@ -119,12 +127,13 @@ def signatures(own: np.ndarray, how: Closeness, common: np.ndarray = np.zeros(0,
         most = how.difference(ceil(CLASS_RATIO ** (c + 1)))
         if most == 0:
             continue  # close sets of this size are equal
-        blocks = most + 1 + most // 2
+        blocks, shared = most + 1 + most // 2, min(1 + most // 8, MOST_SHARED)
         ends = np.searchsorted(own, np.arange(1, blocks, dtype=np.uint64) * np.uint64(2**64 // blocks))
         ends = np.concatenate([[0], ends, [len(own)]])
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(own))])[ends]
         hashes = mixed(np.diff(sums) ^ (np.arange(blocks, dtype=np.uint64) + np.uint64(c << 40)))
-        found.append(hashes[np.argsort(np.diff(ends), kind="stable")[blocks - most - 1 :]])
+        kept = hashes[np.argsort(np.diff(ends), kind="stable")[blocks - most - shared :]]
+        found.append(kept & ~np.uint64(7) | np.uint64(shared))
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
@@ -143,12 +152,12 @@ def joined(sets: list[np.ndarray], how: Closeness) -> np.ndarray:
         return i
 
     class Group:
-        """Sets one after the other, to be compared with another at once."""
+        """The sets around a pivot, one after the other, to be compared with another at once."""
 
         def __init__(self):
             self.flat, self.used, self.starts, self.ids, self.far = np.zeros(64, np.int64), 0, [], [], []
 
-        def add(self, i: int, far: float = 0.0) -> None:
+        def add(self, i: int, far: float) -> None:
             while self.used + sizes[i] > len(self.flat):
                 self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
             self.flat[self.used : self.used + sizes[i]] = sets[i]
@@ -158,31 +167,36 @@ def joined(sets: list[np.ndarray], how: Closeness) -> np.ndarray:
             self.far.append(far)
 
         def common(self, mark: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(mark[self.flat[: self.used]], self.starts) if self.ids else np.zeros(0, np.int64)
+            return np.add.reduceat(mark[self.flat[: self.used]], self.starts)
 
-    pivots, members, mark = Group(), [], np.zeros(len(spread), np.int64)
+    heads, members, mark = np.zeros(len(sets), np.int64), [], np.zeros(len(spread), np.int64)
+    # The pivots that have an element; unrelated ones are never looked at.
+    holders: dict[int, list[int]] = defaultdict(list)
     # Sets in the middle of many others come first, as pivots that reach most of them.
     for i in sorted(range(len(sets)), key=lambda i: -spread[sets[i]].mean()):
         mark[sets[i]] = 1
-        common = pivots.common(mark)
-        union = sizes[pivots.ids] + sizes[i] - common if pivots.ids else common
-        far = 1 - common / union if pivots.ids else np.zeros(0)
-        near = np.flatnonzero(how.close(common, union))
-        for p in near:
-            root[top(pivots.ids[p])] = top(i)
-        for p in np.flatnonzero(far <= 2 * radius):
-            if top(pivots.ids[p]) == top(i) or not members[p].ids:
+        elements = sets[i][spread[sets[i]] > 1].tolist()
+        met = np.fromiter(chain.from_iterable(holders[e] for e in elements if e in holders), np.int64)
+        pivots, common = np.unique(met, return_counts=True)
+        union = sizes[heads[pivots]] + sizes[i] - common
+        far = 1 - common / union
+        near = how.close(common, union)
+        for p in pivots[near]:
+            root[top(heads[p])] = top(i)
+        for p, away in zip(pivots[far <= 2 * radius], far[far <= 2 * radius]):
+            if top(heads[p]) == top(i) or not members[p].ids:
                 continue
-            ring = np.abs(np.array(members[p].far) - far[p]) <= radius
+            ring = np.abs(np.array(members[p].far) - away) <= radius
             if ring.any():
                 shared = members[p].common(mark)
                 if (how.close(shared, sizes[members[p].ids] + sizes[i] - shared) & ring).any():
-                    root[top(pivots.ids[p])] = top(i)
-        if len(near):
-            home = near[far[near].argmin()]
-            members[home].add(i, far[home])
+                    root[top(heads[p])] = top(i)
+        if near.any():
+            members[pivots[near][far[near].argmin()]].add(i, far[near].min())
         else:
-            pivots.add(i)
+            for e in elements:
+                holders[e].append(len(members))
+            heads[len(members)] = i
             members.append(Group())
         mark[sets[i]] = 0
     return np.array([top(i) for i in range(len(sets))])
@@ -218,17 +232,31 @@ def document_sets(spark: SparkSession, docs: DataFrame, how: Closeness, keep: li
 
 
 def neighbourhoods(spark: SparkSession, tables: Tables, sets: DataFrame) -> DataFrame:
-    """(node, root) of all sets that have a block in common with another.
+    """(node, root) of all sets that have enough blocks in common with another.
 
-    Nearly all blocks belong to one set. Those of several are found by an
-    aggregation, which a block that very many sets have doesn't burden; then
-    their sets are hung on the least of them.
+    Two close sets share ``n`` blocks at least, which their hashes state. So they
+    share half of them among the blocks of a ``FEW`` sets, or else more than half
+    of the others. The former are counted for each pair. Of the latter each set
+    leaves out its commonest, as many as may be missed, and all sets of a block
+    are hung on the least of them: a block of very many sets makes no more rows.
     """
     blocks = sets.select("node", F.explode("blocks").alias("block"))
-    shared = tables.store(blocks.groupBy("block").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-                          .where("low != high").select("block", "low"), "shared")
-    edges = blocks.join(broadcast_below(shared), "block").select(F.col("node").alias("a"), F.col("low").alias("b"))
-    return components(spark, edges.where("a != b"))
+    shared = tables.store(blocks.groupBy("block").agg(F.min("node").alias("b"), F.max("node").alias("a"), F.count(F.lit(1)).alias("n"))
+                          .where("a != b"), "shared")
+    # Nearly all blocks belong to one set, and nearly all others to two, which are known by now.
+    members = blocks.join(broadcast_below(shared.where("n > 2").select("block")), "block").distinct()
+    members = tables.store(members, "block-members")
+    members = members.join(broadcast_below(members.groupBy("block").agg(F.count(F.lit(1)).alias("n"))), "block")
+    few, need = members.where(F.col("n") <= FEW), F.col("block").bitwiseAND(7)
+    pairs = few.select("block", F.col("node").alias("a")).join(few.select("block", F.col("node").alias("b")), "block").where("a > b")
+    pairs = (pairs.select("block", "a", "b").unionByName(shared.where("n = 2").select("block", "a", "b"))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min(need).alias("need")).where("n >= need div 2 + need % 2"))
+    commonest = Window.partitionBy("node", need).orderBy(F.desc("n"), "block")
+    many = members.where(F.col("n") > FEW).withColumn("place", F.row_number().over(commonest)).where(F.col("place") > need / 2)
+    many = tables.store(many.select("node", "block"), "common-blocks")
+    least = many.groupBy("block").agg(F.min("node").alias("b"))
+    edges = many.join(least, "block").select(F.col("node").alias("a"), "b").where("a != b")
+    return components(spark, pairs.select("a", "b").unionByName(edges))
 
 
 def linked(spark: SparkSession, docs: DataFrame, how: Closeness, keep: list[str]) -> DataFrame:
