@@ -48,3 +48,15 @@ def test_taxi_versions_laws(spark, sf001):
     assert v1.count() - v2.count() == hist[2][1]
     restored = table.restore(2)
     assert sorted(map(tuple, table.read(restored).collect()), key=str) == sorted(map(tuple, v2.collect()), key=str)
+
+
+def test_round_trip_compares_all_formats_in_one_shuffle(spark, sf001):
+    silver = taxi.taxi_silver(spark, sf001)
+    n, one = silver.count(), silver.limit(1).localCheckpoint()
+    copies = {"whole": silver, "twice": silver.unionByName(one), "less": silver.where("trip_distance > 1"), "none": silver.limit(0)}
+    found = taxi.same_rows(silver, copies)
+    assert [tuple(r) for r in found.collect()] == [
+        ("whole", n, True), ("twice", n + 1, False), ("less", copies["less"].count(), False), ("none", 0, False)]
+    assert [tuple(r) for r in taxi.same_rows(one.limit(0), {"none": one.limit(0)}).collect()] == [("none", 0, True)]
+    plan = taxi.taxi_format_roundtrip(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -355,27 +355,28 @@ def taxi_partitioned_month_read(spark: SparkSession, root: str, year: int = 2016
 
 
 def taxi_format_roundtrip(spark: SparkSession, root: str) -> DataFrame:
-    """Silver written as CSV, Parquet and JSON; rows read back and whether they equal silver.
+    """Silver written as CSV, Parquet and JSON; rows read back and whether they equal silver."""
+    silver = to_silver(trips(spark, root))
+    paths = files.export_formats(silver, f"{work_dir(spark, 'taxi-formats')}/export")
+    schema = spark.createDataFrame([], SILVER_DDL).schema
+    return same_rows(silver, {fmt: files.read_format(spark, path, fmt, schema) for fmt, path in paths.items()})
+
 
-    Per format one aggregation counts the rows read back and the rows missing
-    on either side (``exceptAll`` both ways keeps repeated rows apart).
+def same_rows(silver: DataFrame, copies: dict[str, DataFrame]) -> DataFrame:
+    """Per copy its format, its number of rows and whether they equal ``silver``, repeated rows included.
+
+    All copies are compared at once: equal rows meet in one group, which must
+    have as many of each copy as of silver. So every row is shuffled once.
     """
-    out = work_dir(spark, "taxi-formats")
-    silver_path = f"{out}/silver"
-    to_silver(trips(spark, root)).write.mode("overwrite").parquet(silver_path)
-    silver = spark.read.parquet(silver_path)
-    schema = spark.createDataFrame([], SILVER_DDL).schema
-    results = []
-    for fmt, path in files.export_formats(silver, f"{out}/export").items():
-        back = files.read_format(spark, path, fmt, schema)
-        read_rows = back.select(F.lit(1).alias("_read"), F.lit(0).alias("_diff"))
-        missing = (back.exceptAll(silver).unionByName(silver.exceptAll(back))
-                   .select(F.lit(0).alias("_read"), F.lit(1).alias("_diff")))
-        results.append(read_rows.unionByName(missing).agg(
-            F.lit(fmt).alias("format"),
-            F.coalesce(F.sum("_read"), F.lit(0)).cast("bigint").alias("rows_read"),
-            (F.coalesce(F.sum("_diff"), F.lit(0)) == 0).alias("same_rows")))
-    return reduce(DataFrame.unionByName, results)
+    tagged = [df.select(*SILVER_COLUMNS, F.lit(i).cast("tinyint").alias("_copy")) for i, df in enumerate([silver, *copies.values()])]
+    found = [F.count_if(F.col("_copy") == i).alias(f"_n{i}") for i in range(len(tagged))]
+    groups = reduce(DataFrame.unionByName, tagged).groupBy(*SILVER_COLUMNS).agg(*found)
+    totals = groups.agg(*[f(i) for i in range(1, len(tagged)) for f in (
+        lambda i: F.coalesce(F.sum(f"_n{i}"), F.lit(0)).alias(f"_rows{i}"),
+        lambda i: F.coalesce(F.every(F.col(f"_n{i}") == F.col("_n0")), F.lit(True)).alias(f"_same{i}"))])
+    each = [F.struct(F.lit(fmt).alias("format"), F.col(f"_rows{i}").alias("rows_read"), F.col(f"_same{i}").alias("same_rows"))
+            for i, fmt in enumerate(copies, 1)]
+    return totals.select(F.inline(F.array(*each)))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 # Spark's CSV writer trims values by default; text must survive a round trip unchanged.
 CSV_WRITE_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Rows of an exported text file at most.
+TEXT_ROWS = 2_000_000
+
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str,
                    sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
@@ -61,11 +64,17 @@ def read_json_documents(spark: SparkSession, paths: list[str] | str, schema: Str
 
 
 def export_formats(df: DataFrame, root: str, formats: tuple[str, ...] = ("csv", "parquet", "json")) -> dict[str, str]:
-    """Write the same rows in each format below ``root``; returns format -> path."""
+    """Write the same rows in each format below ``root``; returns format -> path.
+
+    Text takes several times the room of Parquet, so it is compressed. One task
+    reads a compressed file, so no file has more than ``TEXT_ROWS`` rows.
+    """
     out = {}
     for fmt in formats:
         path = f"{root.rstrip('/')}/{fmt}"
         writer = df.write.mode("overwrite")
+        if fmt != "parquet":
+            writer = writer.option("compression", "gzip").option("maxRecordsPerFile", TEXT_ROWS)
         if fmt == "csv":
             writer = writer.options(**CSV_WRITE_OPTIONS)
         writer.format(fmt).save(path)
