@@ -40,6 +40,26 @@ def test_compaction_writes_at_most_n_sorted_files(spark, tmp_path):
     assert sorted(r.t for r in out.collect()) == list(range(2000))
 
 
+def test_compaction_sorts_no_whole_file_at_once(spark, tmp_path, monkeypatch):
+    src, kind, largest = str(tmp_path / "small"), type(spark.range(0)), []
+    spark.range(20_000).select((F.col("id") * 7919 % 20_000).alias("t"), F.col("id").cast("string").alias("s")).repartition(
+        40).write.parquet(src)
+    sort = kind.sortWithinPartitions
+
+    def watched(df, *columns):
+        if "t" in df.columns:
+            largest.append(df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return sort(df, *columns)
+
+    monkeypatch.setattr(kind, "sortWithinPartitions", watched)
+    out = files.compact(spark, src, str(tmp_path / "big"), 2, cluster_by=["t"])
+    assert max(largest) < 3000
+    for path in out.inputFiles():
+        own = [r.t for r in spark.read.parquet(path).collect()]
+        assert own == list(range(own[0], own[0] + len(own)))
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, spark.read.parquet(src).collect()))
+
+
 def test_publish_views_and_tables_for_sql(spark, tmp_path):
     df = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "k string, v int")
     publish(spark, df, "staging", "rows")

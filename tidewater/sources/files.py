@@ -3,6 +3,10 @@ format export, partitioned layouts and compaction."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +16,8 @@ CSV_WRITE_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTr
 
 # Rows of an exported text file at most.
 TEXT_ROWS = 2_000_000
+# Ranges that a compacted file is sorted in.
+RANGES = 16
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str,
@@ -95,17 +101,39 @@ def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> None:
     df.write.mode("overwrite").partitionBy(*columns).parquet(path)
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as one compressed value, with its partition and its place there."""
+    own = TaskContext.get().partitionId()
+    for place, batch in enumerate(batches):
+        out = pa.BufferOutputStream()
+        with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(batch)
+        yield pa.record_batch([pa.array([own], pa.int32()), pa.array([place], pa.int32()),
+                               pa.array([out.getvalue().to_pybytes()], pa.binary())], ["range", "place", "rows"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in batch.column("rows"):
+            yield from pa.ipc.open_stream(rows.as_buffer())
+
+
 def compact(spark: SparkSession, src: str, dst: str, n_files: int,
             cluster_by: list[str | Column] | None = None) -> DataFrame:
     """Rewrite a Parquet dataset of many small files as at most ``n_files`` files.
 
     With ``cluster_by`` rows are range-partitioned on those columns and sorted
     within each file, so files cover disjoint, ordered ranges and readers can
-    skip files by their min/max statistics.
+    skip files by their min/max statistics. A file is put together from several
+    ranges that are sorted in tasks of their own and sent on as compressed batches,
+    so no task sorts the rows of a whole file.
     """
     df = spark.read.parquet(src)
     if cluster_by:
-        out = df.repartitionByRange(n_files, *cluster_by).sortWithinPartitions(*cluster_by)
+        ranges = df.repartitionByRange(RANGES * n_files, *cluster_by).sortWithinPartitions(*cluster_by)
+        batches = ranges.mapInArrow(_packed, "range int, place int, rows binary")
+        files = batches.repartitionById(n_files, F.expr(f"range div {RANGES}").cast("int"))
+        out = files.sortWithinPartitions("range", "place").select("rows").mapInArrow(_unpacked, df.schema)
     else:
         out = df.repartition(n_files)
     out.write.mode("overwrite").parquet(dst)
