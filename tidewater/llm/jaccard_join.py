@@ -21,7 +21,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 from math import ceil, floor, log
 
 import numpy as np
@@ -170,14 +169,15 @@ def joined(sets: list[np.ndarray], how: Closeness) -> np.ndarray:
             return np.add.reduceat(mark[self.flat[: self.used]], self.starts)
 
     heads, members, mark = np.zeros(len(sets), np.int64), [], np.zeros(len(spread), np.int64)
-    # The pivots that have an element; unrelated ones are never looked at.
+    # Pivots by their rarer elements: one within reach has one of these in common, as the others are too few.
     holders: dict[int, list[int]] = defaultdict(list)
     # Sets in the middle of many others come first, as pivots that reach most of them.
     for i in sorted(range(len(sets)), key=lambda i: -spread[sets[i]].mean()):
         mark[sets[i]] = 1
-        elements = sets[i][spread[sets[i]] > 1].tolist()
-        met = np.fromiter(chain.from_iterable(holders[e] for e in elements if e in holders), np.int64)
-        pivots, common = np.unique(met, return_counts=True)
+        rarer = sets[i][np.lexsort((sets[i], spread[sets[i]]))][: floor(2 * radius * sizes[i]) + 1]
+        elements = rarer[spread[rarer] > 1].tolist()
+        pivots = np.array(sorted(set().union(*[holders[e] for e in elements if e in holders])), np.int64)
+        common = np.array([mark[sets[h]].sum() for h in heads[pivots]], np.int64)
         union = sizes[heads[pivots]] + sizes[i] - common
         far = 1 - common / union
         near = how.close(common, union)
